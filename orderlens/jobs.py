@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.cleaning import clean_sales as _clean_sales
 from orderlens.operators.fact import fact_from_rows
-from orderlens.plans import reports
-from orderlens.sources.tables import load_shop_tables, read_order_rows
+from orderlens.plans import breakdowns, customers, quality, reports, segments, trends
+from orderlens.sources.tables import load_shop_tables, read_customers, read_order_rows, read_products
 
 
 def load_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,3 +57,196 @@ def country_performance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.monthly_revenue_trend(load_fact(spark, base_dir))
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.customer_segments(load_fact(spark, base_dir))
+
+
+def segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.segment_counts(segments.customer_segments(load_fact(spark, base_dir)))
+
+
+def segment_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.segment_revenue(segments.customer_segments(load_fact(spark, base_dir)))
+
+
+def segment_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_shop_tables(spark, base_dir)
+    fact = fact_from_rows(t.orders, t.customers, t.products)
+    return segments.segment_by_country(segments.customer_segments(fact), t.customers)
+
+
+def rfm_quartile_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.rfm_quartile_edges(load_fact(spark, base_dir))
+
+
+def approx_rfm_quartile_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.approx_rfm_quartile_edges(load_fact(spark, base_dir))
+
+
+def spend_terciles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.spend_terciles(load_fact(spark, base_dir))
+
+
+def load_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned orders (first arrivals, clamped, with order_month), without dimension joins."""
+    return _clean_sales(read_order_rows(spark, base_dir))
+
+
+# Breakdowns of the fact table.
+
+
+def revenue_by_country_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.revenue_by_country_month(load_fact(spark, base_dir))
+
+
+def revenue_by_segment_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.revenue_by_segment_label(load_fact(spark, base_dir))
+
+
+def conversion_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.conversion_by_country(load_fact(spark, base_dir))
+
+
+def conversion_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.conversion_by_month(load_fact(spark, base_dir))
+
+
+def status_mix_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.status_mix_by_month(load_fact(spark, base_dir))
+
+
+def return_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.return_rate_by_category(load_fact(spark, base_dir))
+
+
+def discount_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.discount_mix(load_fact(spark, base_dir))
+
+
+def average_order_value_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.average_order_value_by_month(load_fact(spark, base_dir))
+
+
+def category_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.category_share_by_month(load_fact(spark, base_dir))
+
+
+def profit_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.profit_by_product(load_fact(spark, base_dir))
+
+
+def profit_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return breakdowns.profit_by_category(load_fact(spark, base_dir))
+
+
+# Monthly series and forecasts.
+
+
+def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.monthly_sales(load_fact(spark, base_dir))
+
+
+def sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.sales_forecast(load_fact(spark, base_dir))
+
+
+def forecast_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.forecast_coefficients(load_fact(spark, base_dir))
+
+
+def drift_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.drift_forecast(load_fact(spark, base_dir))
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.forecast_backtest(load_fact(spark, base_dir))
+
+
+def forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.forecast_by_category(load_fact(spark, base_dir))
+
+
+def forecast_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.forecast_by_country(load_fact(spark, base_dir))
+
+
+def running_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.running_revenue_by_month(load_fact(spark, base_dir))
+
+
+def month_over_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.month_over_month_growth(load_fact(spark, base_dir))
+
+
+def rolling_three_month_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.rolling_three_month_revenue(load_fact(spark, base_dir))
+
+
+def daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.daily_revenue(load_orders(spark, base_dir))
+
+
+def weekday_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.weekday_revenue(load_orders(spark, base_dir))
+
+
+# Customer lifecycle.
+
+
+def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.customer_lifetime_summary(load_orders(spark, base_dir))
+
+
+def new_vs_returning_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.new_vs_returning_monthly(load_orders(spark, base_dir))
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.cohort_retention(load_orders(spark, base_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.repeat_purchase_rate(load_orders(spark, base_dir), read_customers(spark, base_dir))
+
+
+def days_between_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.days_between_orders(load_orders(spark, base_dir))
+
+
+def signup_to_first_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.signup_to_first_order(load_orders(spark, base_dir), read_customers(spark, base_dir))
+
+
+def orphan_orders_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_shop_tables(spark, base_dir)
+    return customers.orphan_orders_report(_clean_sales(t.orders), t.customers, t.products)
+
+
+# Data quality.
+
+
+def data_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_shop_tables(spark, base_dir)
+    return quality.data_quality_summary(t.orders, t.customers, t.products)
+
+
+def duplicate_order_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_order_report(read_order_rows(spark, base_dir))
+
+
+def amount_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.amount_consistency_check(read_order_rows(spark, base_dir))
+
+
+def price_mismatch_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.price_mismatch_report(read_order_rows(spark, base_dir), read_products(spark, base_dir))
+
+
+def flag_status_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.flag_status_mismatch(read_order_rows(spark, base_dir))
+
+
+def customer_dimension_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.customer_dimension_conflicts(read_customers(spark, base_dir))

@@ -24,6 +24,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -77,3 +78,14 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint.
+
+    The data is written under the session's checkpoint folder (shared storage on
+    a cluster), so later stages that reuse it neither recompute its plan nor
+    depend on the executors that produced it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
