@@ -9,12 +9,15 @@ broadcast.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.cleaning import clean_sales as _clean_sales
 from orderlens.operators.fact import fact_from_rows
-from orderlens.plans import breakdowns, customers, quality, reports, segments, trends
-from orderlens.sources.tables import load_shop_tables, read_customers, read_order_rows, read_products
+from orderlens.plans import batch, breakdowns, customers, feeds, quality, reports, segments, trends
+from orderlens.session import fresh_work_dir
+from orderlens.sources.tables import load_shop_tables, read_customers, read_feed_lines, read_order_rows, read_products
 
 
 def load_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,3 +253,39 @@ def flag_status_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_dimension_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.customer_dimension_conflicts(read_customers(spark, base_dir))
+
+
+# Publishing, batch runs and CSV drops. Jobs that write take their output folder
+# from the session's checkpoint root unless one is given.
+
+
+def fact_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    target = out_dir or fresh_work_dir(spark, "fact-sales")
+    return batch.publish_fact(load_fact(spark, base_dir), target)
+
+
+def sql_report_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return batch.sql_report_batch(load_fact(spark, base_dir), out_dir or fresh_work_dir(spark, "sql-reports"))
+
+
+def report_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    return batch.report_run(load_shop_tables(spark, base_dir), out_dir or fresh_work_dir(spark, "report-run"))
+
+
+def ingest_sales_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid typed rows of the CSV drops; quarantine and per-file counts are written beside them."""
+    parse = feeds.ingest_sales_csv(read_feed_lines(spark, base_dir))
+    target = out_dir or fresh_work_dir(spark, "ingest")
+    feeds.write_ingest(parse, target)
+    return spark.read.parquet(os.path.join(target, "orders"))
+
+
+def merge_feed_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the drops into a copy of the order table written under ``out_dir``."""
+    target = out_dir or fresh_work_dir(spark, "merge")
+    return feeds.apply_merge(
+        read_order_rows(spark, base_dir),
+        read_feed_lines(spark, base_dir),
+        os.path.join(target, "orders"),
+        os.path.join(target, "quarantine"),
+    )
