@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.cleaning import clean_sales as _clean_sales
 from orderlens.operators.fact import fact_from_rows
-from orderlens.plans import batch, breakdowns, customers, feeds, quality, reports, segments, trends
+from orderlens.plans import approx, batch, breakdowns, customers, feeds, quality, reports, segments, trends
 from orderlens.session import fresh_work_dir
+from orderlens.sources import synthetic
 from orderlens.sources.tables import load_shop_tables, read_customers, read_feed_lines, read_order_rows, read_products
 
 
@@ -289,3 +290,28 @@ def merge_feed_orders(spark: SparkSession, base_dir: str, out_dir: str | None =
         os.path.join(target, "orders"),
         os.path.join(target, "quarantine"),
     )
+
+
+def generate_sales_rows(spark: SparkSession, base_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """A stand-in order table drawn from the folder's dimensions; by default as many rows as order_rows."""
+    rows = n if n is not None else read_order_rows(spark, base_dir).count()
+    return synthetic.generate_sales(spark, read_customers(spark, base_dir), read_products(spark, base_dir), rows, seed)
+
+
+# Approximate and sampled reports.
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_month(load_orders(spark, base_dir))
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_top_products(load_orders(spark, base_dir))
+
+
+def approx_median_order_value_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_median_order_value_by_category(load_fact(spark, base_dir))
+
+
+def sampled_revenue_estimate(spark: SparkSession, base_dir: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
+    return approx.sampled_revenue_estimate(read_order_rows(spark, base_dir), fraction, seed)
