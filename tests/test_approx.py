@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_for, table_dir
+from support import duck_for, table_dir
 from orderlens import jobs
 from orderlens.plans import approx
 from orderlens.plans import duckdb_sql as q

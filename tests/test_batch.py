@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import rows_of_spark, table_dir
+from support import rows_of_spark, table_dir
 from orderlens import jobs
 from orderlens.operators.fact import fact_from_rows
 from orderlens.plans import batch

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, table_dir
+from support import assert_same_rows, duck_for, table_dir
 from orderlens import jobs
 from orderlens.plans import breakdowns, customers, quality, trends
 
