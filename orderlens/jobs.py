@@ -315,3 +315,16 @@ def approx_median_order_value_by_category(spark: SparkSession, base_dir: str) ->
 
 def sampled_revenue_estimate(spark: SparkSession, base_dir: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
     return approx.sampled_revenue_estimate(read_order_rows(spark, base_dir), fraction, seed)
+
+
+def top_products_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.top_products_per_category(load_fact(spark, base_dir))
+
+
+def top_customers_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.top_customers_per_country(load_fact(spark, base_dir))
+
+
+def rfm_segment_migration(spark: SparkSession, base_dir: str, days_back: int = 90) -> DataFrame:
+    t = load_shop_tables(spark, base_dir)
+    return segments.rfm_segment_migration(fact_from_rows(t.orders, t.customers, t.products), t.orders, days_back)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -176,3 +178,43 @@ ranked AS (
             ELSE 'Low Value' END AS segment
 FROM ranked""",
 )
+
+
+def rfm_segment_migration(fact: DataFrame, rows: DataFrame, days_back: int = 90) -> DataFrame:
+    """How customers moved between value segments from a cutoff to now.
+
+    The cutoff defaults to ``days_back`` days before the latest order date in the
+    landed rows. Segments are scored twice, on fact rows dated up to the cutoff
+    and on all fact rows; a customer missing from one run has 'None' there.
+    """
+    cutoff = rows.agg(F.date_sub(F.max("order_date"), days_back).alias("_cutoff"))
+    earlier = fact.crossJoin(F.broadcast(cutoff)).where(F.col("order_date") <= F.col("_cutoff")).drop("_cutoff")
+    before = rfm.customer_segments(earlier).select("customer_id", F.col("segment").alias("before_segment"))
+    after = rfm.customer_segments(fact).select("customer_id", F.col("segment").alias("after_segment"))
+    moved = before.join(after, "customer_id", "full")
+    return moved.groupBy(
+        F.coalesce("before_segment", F.lit("None")).alias("before_segment"),
+        F.coalesce("after_segment", F.lit("None")).alias("after_segment"),
+    ).agg(F.count(F.lit(1)).alias("customers"))
+
+
+def _renamed(sql: str, names: list[str], suffix: str) -> str:
+    for name in names:
+        sql = re.sub(rf"\b{name}\b", name + suffix, sql)
+    return sql
+
+
+_STAGES = ["fact", "done", "snap", "metrics", "qs", "ranked", "scored", "segments"]
+
+RFM_SEGMENT_MIGRATION_SQL = q.with_fact_ctes(
+    "cut AS (SELECT max(order_date) - 90 AS c FROM order_rows),\n"
+    "fact_b AS (SELECT * FROM fact WHERE order_date <= (SELECT c FROM cut)),\n"
+    "done_b AS (SELECT * FROM fact_b WHERE order_status = 'Completed'),"
+    + _renamed(_SCORED, _STAGES, "_b")
+    + ","
+    + _SCORED,
+    """SELECT coalesce(b.segment, 'None') AS before_segment, coalesce(a.segment, 'None') AS after_segment,
+       count(*) AS customers
+FROM segments_b b FULL OUTER JOIN segments a ON a.customer_id = b.customer_id
+GROUP BY 1, 2""",
+)

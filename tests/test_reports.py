@@ -25,3 +25,32 @@ CASES = [
 def test_report_matches_sql(spark, folder, job, sql):
     base = table_dir(folder)
     assert_same_rows(job(spark, base), duck_for(base), sql)
+
+
+MORE = [
+    (jobs.top_products_per_category, reports.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    (jobs.top_customers_per_country, reports.TOP_CUSTOMERS_PER_COUNTRY_SQL),
+    (jobs.clean_sales, reports.CLEAN_SALES_SQL),
+    (jobs.load_fact, reports.FACT_SALES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_match_sql(spark, folder, job, sql):
+    base = table_dir(folder)
+    assert_same_rows(job(spark, base), duck_for(base), sql)
+
+
+def test_top_per_group_plans_a_group_limit(spark):
+    plan = jobs.top_customers_per_country(spark, table_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+def test_cleaning_is_idempotent(spark):
+    from orderlens.operators.cleaning import clean_sales
+    from support import rows_of_spark
+
+    once = jobs.clean_sales(spark, table_dir("odd"))
+    again = clean_sales(once.withColumn("ingest_seq", once["order_id"]))
+    assert rows_of_spark(again.select(*once.columns)) == rows_of_spark(once)

@@ -23,3 +23,9 @@ CASES = [
 def test_segments_match_sql(spark, folder, job, sql):
     base = table_dir(folder)
     assert_same_rows(job(spark, base), duck_for(base), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_migration_matches_sql(spark, folder):
+    base = table_dir(folder)
+    assert_same_rows(jobs.rfm_segment_migration(spark, base), duck_for(base), segments.RFM_SEGMENT_MIGRATION_SQL)
