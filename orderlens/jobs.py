@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.cleaning import clean_sales as _clean_sales
 from orderlens.operators.fact import fact_from_rows
-from orderlens.plans import approx, batch, breakdowns, customers, feeds, quality, reports, segments, trends
+from orderlens.plans import approx, batch, breakdowns, customers, feeds, models, quality, reports, segments, trends
 from orderlens.session import fresh_work_dir
 from orderlens.sources import synthetic
 from orderlens.sources.tables import load_shop_tables, read_customers, read_feed_lines, read_order_rows, read_products
@@ -328,3 +328,22 @@ def top_customers_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
 def rfm_segment_migration(spark: SparkSession, base_dir: str, days_back: int = 90) -> DataFrame:
     t = load_shop_tables(spark, base_dir)
     return segments.rfm_segment_migration(fact_from_rows(t.orders, t.customers, t.products), t.orders, days_back)
+
+
+# Models.
+
+
+def rfm_kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.rfm_kmeans_segments(load_fact(spark, base_dir))
+
+
+def repeat_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.repeat_purchase_model(load_orders(spark, base_dir))
+
+
+def customer_value_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.customer_value_regression(load_orders(spark, base_dir))
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.product_recommendations(load_orders(spark, base_dir))
