@@ -16,6 +16,10 @@ task. These operators reach the same exact answers with bounded tasks:
 
 Only one-row edge arrays, per-bucket offsets and a few target rows are
 broadcast; their sizes are fixed by ``buckets`` and the number of targets.
+
+Below ``SINGLE_TASK_ROWS`` values (checked with a bounded count) the same exact
+answers come from Spark's ``percentile`` on unscaled integers and one ordered
+window: a proven-small input is cheaper in one task than in a dozen stages.
 """
 
 from __future__ import annotations
@@ -28,6 +32,18 @@ from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 128
 APPROX_ACCURACY = 10000
+SINGLE_TASK_ROWS = 1_000_000
+_EDGE = T.DecimalType(38, 6)
+
+
+def _fits_one_task(df: DataFrame, limit: int | None) -> bool:
+    bound = SINGLE_TASK_ROWS if limit is None else limit
+    return bound > 0 and df.limit(bound + 1).count() <= bound
+
+
+def _scale_of(df: DataFrame, value: str) -> int:
+    data_type = df.schema[value].dataType
+    return data_type.scale if isinstance(data_type, T.DecimalType) else 0
 
 
 def _bucket_index(value: Column, edges: Column) -> Column:
@@ -68,12 +84,24 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     buckets: int = DEFAULT_BUCKETS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles at zero-based position (n - 1) * p.
 
     Returns rows (p double, edge decimal(38, 6)); no rows when no value is non-null.
-    Interpolation is done in decimal arithmetic, so edges are exact.
+    Edges are exact for probabilities that are multiples of 1/4.
     """
+    present = df.where(F.col(value).isNotNull())
+    if _fits_one_task(present, single_task_rows):
+        scale = _scale_of(df, value)
+        unscaled = (F.col(value) * F.lit(10**scale)).cast("long") if scale else F.col(value).cast("long")
+        edges = present.agg(
+            F.percentile(unscaled, [float(p) for p in probs]).alias("_e"), F.count(F.lit(1)).alias("_n")
+        ).where(F.col("_n") > 0)
+        return edges.select(F.posexplode("_e").alias("_i", "_v")).select(
+            F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"),
+            (F.col("_v").cast(_EDGE) / F.lit(10**scale)).cast(_EDGE).alias("edge"),
+        )
     spans = value_spans(df, value, buckets)
     total = spans.agg(F.sum("_c").alias("_n")).where(F.col("_n") > 0)
     p_dec = T.DecimalType(12, 10)
@@ -107,12 +135,16 @@ def keys_at_ranks(
     key: str,
     targets: DataFrame,
     buckets: int = DEFAULT_BUCKETS,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """The sort key (value, key) at given 1-based ranks, ordering by value then key.
 
     ``targets`` has columns ``_t`` (a label) and ``_r`` (rank, 1..n); it must be
     small. ``key`` must be unique among rows. Returns (_t, value, key).
     """
+    if _fits_one_task(df, single_task_rows):
+        ranked = df.select(value, key).withColumn("_r", F.row_number().over(Window.orderBy(value, key)))
+        return ranked.join(F.broadcast(targets), "_r").select("_t", value, key)
     spans = value_spans(df, value, buckets)
     hit = spans.join(
         F.broadcast(targets),

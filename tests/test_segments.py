@@ -29,3 +29,20 @@ def test_segments_match_sql(spark, folder, job, sql):
 def test_migration_matches_sql(spark, folder):
     base = table_dir(folder)
     assert_same_rows(jobs.rfm_segment_migration(spark, base), duck_for(base), segments.RFM_SEGMENT_MIGRATION_SQL)
+
+
+DISTRIBUTED = [
+    (jobs.customer_segments, segments.CUSTOMER_SEGMENTS_SQL),
+    (jobs.rfm_quartile_edges, segments.RFM_QUARTILE_EDGES_SQL),
+    (jobs.spend_terciles, segments.SPEND_TERCILES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", DISTRIBUTED, ids=[c[0].__name__ for c in DISTRIBUTED])
+def test_distributed_ranks_match_sql(spark, folder, job, sql, monkeypatch):
+    from orderlens.operators import ranking
+
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
+    base = table_dir(folder)
+    assert_same_rows(job(spark, base), duck_for(base), sql)
