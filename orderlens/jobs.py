@@ -28,68 +28,84 @@ def load_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First arrivals per order, negatives clamped to zero, with order_month."""
     return _clean_sales(read_order_rows(spark, base_dir))
 
 
 def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three metric rows: total_revenue, conversion_rate (a fraction), average_order_value."""
     return reports.kpi_summary(load_fact(spark, base_dir))
 
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The n named products with the highest completed revenue, unrounded."""
     return reports.top_products(load_fact(spark, base_dir))
 
 
 def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue per product category (null is its own group), largest first."""
     return reports.revenue_by_category(load_fact(spark, base_dir))
 
 
 def conversion_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percent of all orders flagged completed, per traffic source, highest first."""
     return reports.conversion_by_source(load_fact(spark, base_dir))
 
 
 def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The n customers (null id included) with the highest completed revenue."""
     return reports.top_customers(load_fact(spark, base_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The n product names with the highest completed revenue, rounded; the unnamed group competes."""
     return reports.top_products_by_revenue(load_fact(spark, base_dir))
 
 
 def country_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer country: distinct completed orders, revenue and mean order value."""
     return reports.country_performance(load_fact(spark, base_dir))
 
 
 def monthly_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue per yyyy-MM month (null date is one group), in month order."""
     return reports.monthly_revenue_trend(load_fact(spark, base_dir))
 
 
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RFM metrics, quartile scores, total score and value segment per customer."""
     return segments.customer_segments(load_fact(spark, base_dir))
 
 
 def segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per RFM value segment."""
     return segments.segment_counts(segments.customer_segments(load_fact(spark, base_dir)))
 
 
 def segment_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, revenue, mean spend and revenue share per RFM value segment."""
     return segments.segment_revenue(segments.customer_segments(load_fact(spark, base_dir)))
 
 
 def segment_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per (country, RFM segment); repeated customer rows count once per copy."""
     t = load_shop_tables(spark, base_dir)
     fact = fact_from_rows(t.orders, t.customers, t.products)
     return segments.segment_by_country(segments.customer_segments(fact), t.customers)
 
 
 def rfm_quartile_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quantiles at 0, .25, .5, .75, 1 of recency, frequency and monetary."""
     return segments.rfm_quartile_edges(load_fact(spark, base_dir))
 
 
 def approx_rfm_quartile_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartile edges (rank error far below 1%) from bounded-memory sketches."""
     return segments.approx_rfm_quartile_edges(load_fact(spark, base_dir))
 
 
 def spend_terciles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """High, Medium and Low Value by thirds of completed spend."""
     return segments.spend_terciles(load_fact(spark, base_dir))
 
 
@@ -102,46 +118,57 @@ def load_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_by_country_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue and distinct orders per customer country and month."""
     return breakdowns.revenue_by_country_month(load_fact(spark, base_dir))
 
 
 def revenue_by_segment_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue, orders and buyers per marketing segment label."""
     return breakdowns.revenue_by_segment_label(load_fact(spark, base_dir))
 
 
 def conversion_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and percent flagged completed per customer country."""
     return breakdowns.conversion_by_country(load_fact(spark, base_dir))
 
 
 def conversion_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and percent flagged completed per order month."""
     return breakdowns.conversion_by_month(load_fact(spark, base_dir))
 
 
 def status_mix_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per status text and month, with each status's share of the month."""
     return breakdowns.status_mix_by_month(load_fact(spark, base_dir))
 
 
 def return_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, returns, cancellations and their rates per category."""
     return breakdowns.return_rate_by_category(load_fact(spark, base_dir))
 
 
 def discount_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed orders, gross, net and discount given per discount level."""
     return breakdowns.discount_mix(load_fact(spark, base_dir))
 
 
 def average_order_value_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed orders and exact mean order value per month."""
     return breakdowns.average_order_value_by_month(load_fact(spark, base_dir))
 
 
 def category_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category's share of its month's completed revenue."""
     return breakdowns.category_share_by_month(load_fact(spark, base_dir))
 
 
 def profit_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue, profit and units per product."""
     return breakdowns.profit_by_product(load_fact(spark, base_dir))
 
 
 def profit_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue, cost, profit and margin per category."""
     return breakdowns.profit_by_category(load_fact(spark, base_dir))
 
 
@@ -149,50 +176,62 @@ def profit_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue per observed month, unrounded, with its zero-based position."""
     return trends.monthly_sales(load_fact(spark, base_dir))
 
 
 def sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The least-squares line extended over the next ``periods`` calendar months."""
     return trends.sales_forecast(load_fact(spark, base_dir))
 
 
 def forecast_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: least-squares slope and intercept, number of months, last month."""
     return trends.forecast_coefficients(load_fact(spark, base_dir))
 
 
 def drift_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last value plus h times the mean month-to-month change from first to last month."""
     return trends.drift_forecast(load_fact(spark, base_dir))
 
 
 def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit on all but the last ``holdout`` months and compare the line with them."""
     return trends.forecast_backtest(load_fact(spark, base_dir))
 
 
 def forecast_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three-month least-squares revenue forecast per product category."""
     return trends.forecast_by_category(load_fact(spark, base_dir))
 
 
 def forecast_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three-month least-squares revenue forecast per customer country."""
     return trends.forecast_by_country(load_fact(spark, base_dir))
 
 
 def running_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue and its running total; a window over months only."""
     return trends.running_revenue_by_month(load_fact(spark, base_dir))
 
 
 def month_over_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every calendar month from the first to the last observed, with change on the month before."""
     return trends.month_over_month_growth(load_fact(spark, base_dir))
 
 
 def rolling_three_month_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per observed month, revenue over it and the two calendar months before."""
     return trends.rolling_three_month_revenue(load_fact(spark, base_dir))
 
 
 def daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed orders and revenue per order day (cleaned orders, no joins)."""
     return trends.daily_revenue(load_orders(spark, base_dir))
 
 
 def weekday_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed orders, revenue and revenue share per day of the week (Monday..Sunday)."""
     return trends.weekday_revenue(load_orders(spark, base_dir))
 
 
@@ -200,30 +239,37 @@ def weekday_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: order counts by outcome, first and last completed dates, lifetime spend."""
     return customers.customer_lifetime_summary(load_orders(spark, base_dir))
 
 
 def new_vs_returning_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: first-time and returning buyers and the revenue of each."""
     return customers.new_vs_returning_monthly(load_orders(spark, base_dir))
 
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in each later month."""
     return customers.cohort_retention(load_orders(spark, base_dir))
 
 
 def repeat_purchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of buyers with two or more completed orders, per country and overall."""
     return customers.repeat_purchase_rate(load_orders(spark, base_dir), read_customers(spark, base_dir))
 
 
 def days_between_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: gaps in days between consecutive completed purchase dates."""
     return customers.days_between_orders(load_orders(spark, base_dir))
 
 
 def signup_to_first_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from each customer's signup to their first order."""
     return customers.signup_to_first_order(load_orders(spark, base_dir), read_customers(spark, base_dir))
 
 
 def orphan_orders_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders with a missing or unknown customer or product key, by reason."""
     t = load_shop_tables(spark, base_dir)
     return customers.orphan_orders_report(_clean_sales(t.orders), t.customers, t.products)
 
@@ -232,27 +278,33 @@ def orphan_orders_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def data_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One (check, row_count) row per check; 21 checks."""
     t = load_shop_tables(spark, base_dir)
     return quality.data_quality_summary(t.orders, t.customers, t.products)
 
 
 def duplicate_order_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order id that arrived more than once: copies, distinct copies, span and conflicts."""
     return quality.duplicate_order_report(read_order_rows(spark, base_dir))
 
 
 def amount_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct rows whose stored gross or net amount disagrees with price, quantity and discount."""
     return quality.amount_consistency_check(read_order_rows(spark, base_dir))
 
 
 def price_mismatch_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First arrivals charged a price that none of their product's catalogue rows carries."""
     return quality.price_mismatch_report(read_order_rows(spark, base_dir), read_products(spark, base_dir))
 
 
 def flag_status_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First arrivals whose completed flag disagrees with their status text."""
     return quality.flag_status_mismatch(read_order_rows(spark, base_dir))
 
 
 def customer_dimension_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer keys held by more than one row, and whether the copies disagree."""
     return quality.customer_dimension_conflicts(read_customers(spark, base_dir))
 
 
@@ -261,15 +313,18 @@ def customer_dimension_conflicts(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def fact_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fact table and register it for SQL as ``fact_sales`` (replacing any earlier one)."""
     target = out_dir or fresh_work_dir(spark, "fact-sales")
     return batch.publish_fact(load_fact(spark, base_dir), target)
 
 
 def sql_report_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Register the fact rows as ``fact_sales``, run the SQL reports and save each as headed CSV."""
     return batch.sql_report_batch(load_fact(spark, base_dir), out_dir or fresh_work_dir(spark, "sql-reports"))
 
 
 def report_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and join once, then write the eight standard reports under ``out_dir``."""
     return batch.report_run(load_shop_tables(spark, base_dir), out_dir or fresh_work_dir(spark, "report-run"))
 
 
@@ -302,30 +357,37 @@ def generate_sales_rows(spark: SparkSession, base_dir: str, n: int | None = None
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per order month (HyperLogLog, 1% relative deviation)."""
     return approx.approx_distinct_customers_by_month(load_orders(spark, base_dir))
 
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products holding at least 1% of completed orders, with their counts and shares."""
     return approx.approx_top_products(load_orders(spark, base_dir))
 
 
 def approx_median_order_value_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of completed order value per category."""
     return approx.approx_median_order_value_by_category(load_fact(spark, base_dir))
 
 
 def sampled_revenue_estimate(spark: SparkSession, base_dir: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
+    """Completed revenue and order count estimated from a hash sample of order ids."""
     return approx.sampled_revenue_estimate(read_order_rows(spark, base_dir), fraction, seed)
 
 
 def top_products_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three best-selling products in each category (ties share a rank)."""
     return reports.top_products_per_category(load_fact(spark, base_dir))
 
 
 def top_customers_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five highest-spending customers in each country (ties share a rank)."""
     return reports.top_customers_per_country(load_fact(spark, base_dir))
 
 
 def rfm_segment_migration(spark: SparkSession, base_dir: str, days_back: int = 90) -> DataFrame:
+    """How customers moved between value segments from a cutoff to now."""
     t = load_shop_tables(spark, base_dir)
     return segments.rfm_segment_migration(fact_from_rows(t.orders, t.customers, t.products), t.orders, days_back)
 
@@ -334,16 +396,26 @@ def rfm_segment_migration(spark: SparkSession, base_dir: str, days_back: int = 9
 
 
 def rfm_kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster customers on standardised RFM; distance is to the cluster's member mean."""
     return models.rfm_kmeans_segments(load_fact(spark, base_dir))
 
 
 def repeat_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each customer buys again within the horizon, from the full history."""
     return models.repeat_purchase_model(load_orders(spark, base_dir))
 
 
 def customer_value_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted completed spend over the next horizon for every customer with a completed order."""
     return models.customer_value_regression(load_orders(spark, base_dir))
 
 
 def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten products per customer, not bought before, by implicit-feedback ALS affinity."""
     return models.product_recommendations(load_orders(spark, base_dir))
+
+
+def feed_quarantine_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined drop lines counted per file and reason, largest first."""
+    return feeds.feed_quarantine_reasons(read_feed_lines(spark, base_dir))
+
