@@ -4,7 +4,8 @@ A dimension is broadcast only after counting that it holds at most ``max_rows``
 rows; beyond that bound the join is left to the planner, which shuffles both
 sides (and, with adaptive execution, splits skewed partitions of the larger one).
 The count reads at most ``max_rows + 1`` rows, so the check stays cheap even on a
-very large table.
+very large table. A session remembers each answer by the dimension's plan and its
+input files, so a new or replaced file triggers a new count.
 """
 
 from __future__ import annotations
@@ -16,8 +17,25 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _check_key(df: DataFrame, max_rows: int) -> tuple | None:
+    """Key of a file-backed plan; other plans are always counted afresh."""
+    files = tuple(sorted(df.inputFiles()))
+    if not files:
+        return None
+    return (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows)
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = _check_key(df, max_rows)
+    if key is not None and key in _CHECKED:
+        return _CHECKED[key]
+    answer = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _CHECKED[key] = answer
+    return answer
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -2,6 +2,10 @@
 
 These read the raw rows (before cleaning) so that replays, re-sent copies,
 negative amounts, unknown keys and nonstandard text can be counted and listed.
+A landed row is identified by (order_id, ingest_seq): the loader gives every
+arrival its own sequence number, and rows sharing both are exact replays. So
+"distinct rows" is a deduplication on those two keys, not a shuffle of every
+column.
 """
 
 from __future__ import annotations
@@ -58,7 +62,7 @@ def data_quality_summary(rows: DataFrame, customers: DataFrame, products: DataFr
         ).alias("nonstandard_source"),
     ]
     row_checks = flagged.agg(*counts)
-    distinct = rows.select(*ALL_ROW_COLUMNS).distinct()
+    distinct = distinct_rows(rows.select("order_id", "ingest_seq"))
     per_order = distinct.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_v"))
     order_checks = distinct.agg(F.count(F.lit(1)).alias("distinct_rows")).crossJoin(
         per_order.agg(
@@ -76,6 +80,11 @@ def data_quality_summary(rows: DataFrame, customers: DataFrame, products: DataFr
     return wide.select([F.col(n).cast("long").alias(n) for n in names]).unpivot([], names, "check", "row_count")
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Landed rows with exact replays removed (one row per order_id and ingest_seq)."""
+    return rows.dropDuplicates(["order_id", "ingest_seq"])
+
+
 def require_rows(summary_rows: list) -> None:
     """Fail a run whose summary shows an empty order table."""
     total = {r["check"]: r["row_count"] for r in summary_rows}.get("total_rows", 0)
@@ -91,7 +100,7 @@ def duplicate_order_report(rows: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*[c for c in ALL_ROW_COLUMNS if c != "order_id"])).alias("distinct_rows"),
+            F.count_distinct("ingest_seq").alias("distinct_rows"),
             F.min("ingest_seq").alias("first_seq"),
             F.max("ingest_seq").alias("last_seq"),
             (F.count_distinct(business) > 1).alias("conflicting"),
@@ -104,7 +113,7 @@ def duplicate_order_report(rows: DataFrame) -> DataFrame:
 def amount_consistency_check(rows: DataFrame) -> DataFrame:
     """Distinct rows whose stored gross or net amount disagrees with price, quantity and discount."""
     money = T.DecimalType(18, 2)
-    checked = rows.select(*ALL_ROW_COLUMNS).distinct().where(
+    checked = distinct_rows(rows).where(
         F.col("unit_price").isNotNull() & F.col("quantity").isNotNull() & F.col("discount_pct").isNotNull()
     )
     gross = F.col("unit_price") * F.col("quantity")
