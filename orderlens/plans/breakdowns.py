@@ -132,7 +132,7 @@ def profit_by_category(fact: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# The same reports in SQL (DuckDB over the raw tables), stating what each returns.
 
 REVENUE_BY_COUNTRY_MONTH_SQL = q.with_fact(
     f"""SELECT country, order_month AS month, {q.money('sum(net_sales)')} AS revenue,

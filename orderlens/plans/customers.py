@@ -150,7 +150,7 @@ def orphan_orders_report(orders: DataFrame, customers: DataFrame, products: Data
     )
 
 
-# Reference SQL (DuckDB).
+# The same reports in SQL (DuckDB over the raw tables), stating what each returns.
 
 CUSTOMER_LIFETIME_SUMMARY_SQL = q.with_orders(
     """SELECT customer_id, count(*) AS orders,

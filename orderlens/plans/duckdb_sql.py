@@ -1,7 +1,7 @@
-"""Building blocks for reference SQL, written for DuckDB over the raw input tables.
+"""Building blocks for the SQL statements of what each report returns (DuckDB dialect).
 
-The reports' reference queries state, in plain SQL, what each job returns. They
-read the tables ``order_rows``, ``shop_customers``, ``shop_products`` and
+Next to each report, a ``*_SQL`` constant states in plain SQL what the job
+returns. The statements read the tables ``order_rows``, ``shop_customers``, ``shop_products`` and
 ``order_feed_lines`` and are used by the test-suite to check the Spark plans.
 
 DuckDB divides decimals as doubles, so exact half-away-from-zero rounding of a

@@ -174,7 +174,7 @@ def customer_dimension_conflicts(customers: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# The same reports in SQL (DuckDB over the raw tables), stating what each returns.
 
 _ALL_COLS = ", ".join(ALL_ROW_COLUMNS)
 

@@ -89,7 +89,7 @@ def spend_terciles(fact: DataFrame) -> DataFrame:
     return rfm.spend_terciles(materialize(rfm.rfm_metrics(fact)))
 
 
-# Reference SQL (DuckDB).
+# The same reports in SQL (DuckDB over the raw tables), stating what each returns.
 
 _METRICS = """
 snap AS (SELECT max(order_date) + 1 AS s FROM fact),

@@ -163,7 +163,7 @@ def weekday_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# The same reports in SQL (DuckDB over the raw tables), stating what each returns.
 
 _SERIES = """
 series AS (

@@ -1,4 +1,4 @@
-"""Breakdowns, trends, lifecycle and data-quality reports agree with their reference SQL."""
+"""Breakdowns, trends, lifecycle and data-quality reports agree with their SQL statements."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The standard reports agree with their reference SQL on real and deliberately odd tables."""
+"""The standard reports agree with their SQL statements on real and deliberately odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""RFM segmentation agrees with its reference SQL, including the distributed ranks."""
+"""RFM segmentation agrees with its SQL statement, including the distributed ranks."""
 
 from __future__ import annotations
 
