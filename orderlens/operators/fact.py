@@ -3,9 +3,10 @@
 Both joins are left equi-joins on the raw key: an unknown or null key keeps the
 order with null attributes, and a key repeated in a dimension multiplies the
 order once per matching row (so order counts downstream are distinct counts).
-The product catalogue has a fixed size and is always broadcast; the customer
-dimension grows with the business and is broadcast only below a checked row
-count, otherwise it is joined by shuffle.
+A dimension is broadcast below a checked row count. Above it (the customer
+dimension grows with the business) the few customers that hold a large share of
+orders, such as the guest-checkout account, are joined by a broadcast of their
+own rows and only the other orders are shuffled against the dimension.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from orderlens import schemas
 from orderlens.operators.cleaning import clean_sales
-from orderlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from orderlens.operators.joins import DEFAULT_BROADCAST_ROWS, left_join_dimension
 
 CUSTOMER_ATTRIBUTES = ["customer_id", "country", "segment_label"]
 PRODUCT_ATTRIBUTES = ["product_id", "product_name", "category", "unit_cost"]
@@ -35,13 +36,11 @@ PROFIT = T.DecimalType(38, 2)
 
 
 def join_customers(orders: DataFrame, customers: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    dim = broadcast_if_small(customers.select(*CUSTOMER_ATTRIBUTES), max_broadcast_rows)
-    return orders.join(dim, "customer_id", "left")
+    return left_join_dimension(orders, customers.select(*CUSTOMER_ATTRIBUTES), "customer_id", max_broadcast_rows)
 
 
 def join_products(orders: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    dim = broadcast_if_small(products.select(*PRODUCT_ATTRIBUTES), max_broadcast_rows)
-    return orders.join(dim, "product_id", "left")
+    return left_join_dimension(orders, products.select(*PRODUCT_ATTRIBUTES), "product_id", max_broadcast_rows)
 
 
 def order_profit(fact: DataFrame) -> DataFrame:

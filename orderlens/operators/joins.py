@@ -41,3 +41,43 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+# A key is hot when it holds at least this share of the rows; there are at most
+# 1 / HOT_KEY_SHARE hot keys, which bounds what is broadcast for them.
+HOT_KEY_SHARE = 0.001
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Non-null keys holding at least ``share`` of the rows (at most 1 / share of them)."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    return (
+        counts.crossJoin(F.broadcast(total))
+        .where(F.col("_n") >= F.col("_total") * share)
+        .select(key)
+    )
+
+
+def left_join_dimension(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    share: float = HOT_KEY_SHARE,
+) -> DataFrame:
+    """Left equi-join of facts to a dimension, safe when a few keys hold most facts.
+
+    A small dimension is broadcast. Otherwise the facts of hot keys are joined to
+    a broadcast of just those keys' dimension rows, and only the remaining facts
+    are shuffled against the dimension, so no reducer receives a hot key.
+    """
+    if has_at_most(dimension, max_broadcast_rows):
+        return facts.join(F.broadcast(dimension), key, "left")
+    hot = F.broadcast(hot_keys(facts, key, share))
+    hot_dimension = dimension.join(hot, key, "left_semi")
+    if not has_at_most(hot_dimension, max_broadcast_rows):
+        return facts.join(dimension, key, "left")
+    hot_facts = facts.join(hot, key, "left_semi").join(F.broadcast(hot_dimension), key, "left")
+    cold_facts = facts.join(hot, key, "left_anti").join(dimension, key, "left")
+    return hot_facts.unionByName(cold_facts)

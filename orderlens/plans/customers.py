@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import months_between_labels
 from orderlens.functions.numeric import money, pct
 from orderlens.operators.cleaning import is_completed
-from orderlens.operators.joins import broadcast_if_small
+from orderlens.operators.joins import broadcast_if_small, left_join_dimension
 from orderlens.plans import duckdb_sql as q
 
 
@@ -133,9 +133,9 @@ def signup_to_first_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def orphan_orders_report(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    known_c = broadcast_if_small(customers.select("customer_id").distinct().withColumn("_kc", F.lit(True)))
-    known_p = broadcast_if_small(products.select("product_id").distinct().withColumn("_kp", F.lit(True)))
-    flagged = orders.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
+    known_c = customers.select("customer_id").distinct().withColumn("_kc", F.lit(True))
+    known_p = products.select("product_id").distinct().withColumn("_kp", F.lit(True))
+    flagged = left_join_dimension(left_join_dimension(orders, known_c, "customer_id"), known_p, "product_id")
     bad_c = F.col("_kc").isNull()
     bad_p = F.col("_kp").isNull()
     reason = F.when(bad_c & bad_p, "both").when(bad_c, "customer").when(bad_p, "product")

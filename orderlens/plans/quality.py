@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from orderlens import schemas
 from orderlens.operators.cleaning import first_arrival
-from orderlens.operators.joins import broadcast_if_small
+from orderlens.operators.joins import broadcast_if_small, left_join_dimension
 from orderlens.plans import duckdb_sql as q
 
 # Status and traffic-source spellings that count as standard.
@@ -45,9 +45,9 @@ class EmptyInputError(RuntimeError):
 
 def data_quality_summary(rows: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One (check, row_count) row per check; 21 checks."""
-    known_c = broadcast_if_small(customers.select("customer_id").distinct().withColumn("_kc", F.lit(1)))
-    known_p = broadcast_if_small(products.select("product_id").distinct().withColumn("_kp", F.lit(1)))
-    flagged = rows.join(known_c, "customer_id", "left").join(known_p, "product_id", "left")
+    known_c = customers.select("customer_id").distinct().withColumn("_kc", F.lit(1))
+    known_p = products.select("product_id").distinct().withColumn("_kp", F.lit(1))
+    flagged = left_join_dimension(left_join_dimension(rows, known_c, "customer_id"), known_p, "product_id")
     counts = [F.count(F.lit(1)).alias("total_rows")]
     counts += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{c}") for c in NULL_CHECKED]
     counts += [F.count(F.when(F.col(c) < 0, 1)).alias(f"negative_{c}") for c in NEGATIVE_CHECKED]

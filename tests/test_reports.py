@@ -54,3 +54,30 @@ def test_cleaning_is_idempotent(spark):
     once = jobs.clean_sales(spark, table_dir("odd"))
     again = clean_sales(once.withColumn("ingest_seq", once["order_id"]))
     assert rows_of_spark(again.select(*once.columns)) == rows_of_spark(once)
+
+
+def test_fact_without_broadcasts_is_the_same(spark):
+    from orderlens.operators.fact import fact_from_rows
+    from orderlens.sources.tables import load_shop_tables
+    from support import rows_of_spark
+
+    t = load_shop_tables(spark, table_dir("odd"))
+    broadcast = fact_from_rows(t.orders, t.customers, t.products)
+    # Both dimensions exceed a bound of 1000 rows, while their hot keys' rows do not:
+    # hot keys are joined by broadcast and the other orders by shuffle.
+    split = fact_from_rows(t.orders, t.customers, t.products, max_broadcast_rows=1000)
+    from test_plans import plan_of
+
+    assert "Union" in plan_of(split)
+    assert rows_of_spark(split) == rows_of_spark(broadcast)
+    plain = fact_from_rows(t.orders, t.customers, t.products, max_broadcast_rows=1)
+    assert rows_of_spark(plain) == rows_of_spark(broadcast)
+
+
+def test_hot_keys_are_bounded(spark):
+    from orderlens.operators.joins import hot_keys
+    from orderlens.sources.tables import read_order_rows
+
+    rows = read_order_rows(spark, table_dir("sf0.01"))
+    hot = {r[0] for r in hot_keys(rows, "customer_id", 0.05).collect()}
+    assert hot == {10001}
