@@ -1,10 +1,12 @@
-"""Headed CSV files: typed reads and all-or-nothing folder writes.
+"""Headed CSV and Parquet folders: typed reads and writes that never expose partial output.
 
 Reads declare their schema and check the header against it, so a missing or
-misnamed column fails the read instead of shifting values. Writes go to a fresh
-staging folder beside the target and are moved into place only after Spark has
-committed every file, so a failed run never leaves a partial report where a
-complete one used to be. Text is written verbatim: surrounding blanks are kept.
+misnamed column fails the read instead of shifting values. A write to a new
+folder goes to a fresh staging folder beside it, which is renamed into place
+once Spark has committed every file. A write over an existing folder uses
+Spark's overwrite mode, whose committer publishes the new files only when the
+job commits. The library deletes nothing but its own staging folders. Text is
+written verbatim: surrounding blanks are kept.
 """
 
 from __future__ import annotations
@@ -33,15 +35,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
-    """Move a fully written staging folder onto the target path, replacing it."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
+    """Move a fully written staging folder to a target path that does not exist yet."""
     fs, target_path = _fs(spark, target)
     _, staged_path = _fs(spark, staged)
     parent = target_path.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if fs.exists(target_path):
-        fs.delete(target_path, True)
     if not fs.rename(staged_path, target_path):
         raise OSError(f"could not move {staged} to {target}")
 
@@ -52,26 +57,47 @@ def staging_path(target: str) -> str:
     return f"{head}/_staging-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _drop_own_staging(spark: SparkSession, staged: str) -> None:
+    fs, hpath = _fs(spark, staged)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+def write_folder(df: DataFrame, path: str, fmt: str, options: dict | None = None) -> None:
+    """Write ``df`` as a folder at ``path`` so that readers never see a partial result."""
+    spark = df.sparkSession
+    writer_options = options or {}
+    if path_exists(spark, path):
+        df.write.mode("overwrite").options(**writer_options).format(fmt).save(path)
+        return
+    staged = staging_path(path)
+    try:
+        df.write.mode("error").options(**writer_options).format(fmt).save(staged)
+    except Exception:
+        _drop_own_staging(spark, staged)
+        raise
+    publish_folder(spark, staged, path)
+
+
 def write_headed_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a headed CSV folder (no index column), replacing the folder only on success.
+    """Write a headed CSV folder (no index column), replacing earlier content.
 
     ``single_file`` coalesces to one part file; use it only for reports of bounded size.
     """
     out = df.coalesce(1) if single_file else df
-    staged = staging_path(path)
-    (
-        out.write.mode("error")
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(staged)
+    write_folder(
+        out,
+        path,
+        "csv",
+        {
+            "header": True,
+            "dateFormat": "yyyy-MM-dd",
+            "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False,
+        },
     )
-    replace_folder(df.sparkSession, staged, path)
 
 
 def write_parquet_table(df: DataFrame, path: str) -> None:
-    """Write a Parquet table folder, replacing the folder only on success."""
-    staged = staging_path(path)
-    df.write.mode("error").parquet(staged)
-    replace_folder(df.sparkSession, staged, path)
+    """Write a Parquet table folder, replacing earlier content."""
+    write_folder(df, path, "parquet")

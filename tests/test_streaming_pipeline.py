@@ -45,7 +45,8 @@ def _made_up_rows():
 
 def _write_landing(spark, rows, landing):
     df = spark.createDataFrame(rows, schemas.ORDER_ROWS).withColumn("arrival_day", F.date_format("loaded_at", "yyyy-MM-dd"))
-    df.write.partitionBy("arrival_day").parquet(landing)
+    # One file per arrival day, rows in arrival order, file times in day order.
+    df.repartition("arrival_day").sortWithinPartitions("ingest_seq").write.partitionBy("arrival_day").parquet(landing)
     stamp = time.time() - 1_000_000
     for i, day in enumerate(sorted(x for x in os.listdir(landing) if x.startswith("arrival_day="))):
         for name in os.listdir(os.path.join(landing, day)):
