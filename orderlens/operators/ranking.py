@@ -36,7 +36,8 @@ SINGLE_TASK_ROWS = 1_000_000
 _EDGE = T.DecimalType(38, 6)
 
 
-def _fits_one_task(df: DataFrame, limit: int | None) -> bool:
+def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
+    """True when ``df`` is proven (by a bounded count) to hold at most the single-task bound."""
     bound = SINGLE_TASK_ROWS if limit is None else limit
     return bound > 0 and df.limit(bound + 1).count() <= bound
 
@@ -92,7 +93,7 @@ def exact_quantiles(
     Edges are exact for probabilities that are multiples of 1/4.
     """
     present = df.where(F.col(value).isNotNull())
-    if _fits_one_task(present, single_task_rows):
+    if fits_one_task(present, single_task_rows):
         scale = _scale_of(df, value)
         unscaled = (F.col(value) * F.lit(10**scale)).cast("long") if scale else F.col(value).cast("long")
         edges = present.agg(
@@ -142,7 +143,7 @@ def keys_at_ranks(
     ``targets`` has columns ``_t`` (a label) and ``_r`` (rank, 1..n); it must be
     small. ``key`` must be unique among rows. Returns (_t, value, key).
     """
-    if _fits_one_task(df, single_task_rows):
+    if fits_one_task(df, single_task_rows):
         ranked = df.select(value, key).withColumn("_r", F.row_number().over(Window.orderBy(value, key)))
         return ranked.join(F.broadcast(targets), "_r").select("_t", value, key)
     spans = value_spans(df, value, buckets)

@@ -11,17 +11,19 @@ scores 4). The frequency score bins the customer's unique rank by
 (frequency, customer_id): ``max(1, ceil(4 (rank - 1) / (n - 1)))``, which equals
 ``1 + [rank > c1] + [rank > c2] + [rank > c3]`` with ``ck = 1 + floor(k (n - 1) / 4)``;
 so only the three sort keys at those ranks are needed, found by ``keys_at_ranks``.
+When the customers are proven few enough for one task, one aggregate and one
+ordered window give the same exact scores with far fewer stages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.operators.fact import completed
 from orderlens.session import materialize
-from orderlens.operators.ranking import collect_cuts, count_keys_below, exact_quantiles, keys_at_ranks
+from orderlens.operators.ranking import collect_cuts, count_keys_below, exact_quantiles, fits_one_task, keys_at_ranks
 
 HIGH, MEDIUM, LOW = "High Value", "Medium Value", "Low Value"
 QUARTILES = (0.25, 0.5, 0.75)
@@ -57,8 +59,39 @@ def rfm_metrics(fact: DataFrame) -> DataFrame:
     )
 
 
+def _cents(col: str) -> F.Column:
+    return (F.col(col) * 100).cast("long")
+
+
+def _quantiles_in_one_task(metrics: DataFrame, probs) -> DataFrame:
+    """All three measures' exact quantiles in one aggregate (monetary in whole cents)."""
+    p = [float(x) for x in probs]
+    wide = metrics.agg(
+        F.percentile("recency", p).alias("recency"),
+        F.percentile("frequency", p).alias("frequency"),
+        F.percentile(_cents("monetary"), p).alias("monetary"),
+    )
+    dec = T.DecimalType(38, 6)
+    parts = []
+    for m in MEASURES:
+        scale = 100 if m == "monetary" else 1
+        parts.append(
+            wide.where(F.col(m).isNotNull()).select(F.lit(m).alias("measure"), F.posexplode(m).alias("_i", "_v")).select(
+                "measure",
+                F.element_at(F.array(*[F.lit(x) for x in p]), F.col("_i") + 1).alias("p"),
+                (F.col("_v").cast(dec) / F.lit(scale)).cast(dec).alias("edge"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def quartile_edges(metrics: DataFrame, probs=EDGE_PROBS) -> DataFrame:
     """Exact interpolated quantiles of each measure: rows (measure, p, edge decimal)."""
+    if fits_one_task(metrics):
+        return _quantiles_in_one_task(metrics, probs)
     parts = [
         exact_quantiles(metrics.select(m), m, probs).select(F.lit(m).alias("measure"), "p", "edge")
         for m in MEASURES
@@ -93,19 +126,23 @@ def _frequency_cuts(metrics: DataFrame) -> DataFrame:
     return collect_cuts(cuts, "frequency", "customer_id")
 
 
-def score(metrics: DataFrame) -> DataFrame:
-    """Add r/f/m scores, their sum and the value segment."""
-    q_rec = _quartile_row(metrics, "recency")
-    q_mon = _quartile_row(metrics, "monetary")
-    cuts = _frequency_cuts(metrics)
-    scored = (
-        metrics.join(F.broadcast(q_rec), how="left")
-        .join(F.broadcast(q_mon), how="left")
-        .join(F.broadcast(cuts), how="left")
+def _score_in_one_task(metrics: DataFrame) -> DataFrame:
+    """Scores from one aggregate of both quartile sets and one ordered window (small inputs)."""
+    quarts = [float(x) for x in QUARTILES]
+    edges = metrics.agg(
+        F.percentile("recency", quarts).alias("_q_recency"),
+        F.percentile(_cents("monetary"), quarts).alias("_q_cents"),
+        F.count(F.lit(1)).alias("_n"),
     )
+    ranked = metrics.withColumn("_rank", F.row_number().over(Window.orderBy("frequency", "customer_id")))
+    n, rank = F.col("_n"), F.col("_rank")
+    f = F.when(n == 1, F.lit(1)).otherwise(F.greatest(F.lit(1), F.ceil(F.lit(4) * (rank - 1) / (n - 1))))
     r = F.when(F.col("recency").isNotNull(), F.lit(5) - _bin(F.col("recency"), F.col("_q_recency")))
-    m = _bin(F.col("monetary"), F.col("_q_monetary"))
-    f = F.lit(1) + F.coalesce(count_keys_below(F.col("frequency"), F.col("customer_id"), F.col("_cuts")), F.lit(0))
+    m = _bin(_cents("monetary"), F.col("_q_cents"))
+    return _finish(ranked.crossJoin(F.broadcast(edges)), r, f, m)
+
+
+def _finish(scored: DataFrame, r: F.Column, f: F.Column, m: F.Column) -> DataFrame:
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return (
         scored.withColumn("r_score", r.cast("int"))
@@ -127,6 +164,24 @@ def score(metrics: DataFrame) -> DataFrame:
     )
 
 
+def score(metrics: DataFrame) -> DataFrame:
+    """Add r/f/m scores, their sum and the value segment."""
+    if fits_one_task(metrics):
+        return _score_in_one_task(metrics)
+    q_rec = _quartile_row(metrics, "recency")
+    q_mon = _quartile_row(metrics, "monetary")
+    cuts = _frequency_cuts(metrics)
+    scored = (
+        metrics.join(F.broadcast(q_rec), how="left")
+        .join(F.broadcast(q_mon), how="left")
+        .join(F.broadcast(cuts), how="left")
+    )
+    r = F.when(F.col("recency").isNotNull(), F.lit(5) - _bin(F.col("recency"), F.col("_q_recency")))
+    m = _bin(F.col("monetary"), F.col("_q_monetary"))
+    f = F.lit(1) + F.coalesce(count_keys_below(F.col("frequency"), F.col("customer_id"), F.col("_cuts")), F.lit(0))
+    return _finish(scored, r, f, m)
+
+
 def band(rfm_score: F.Column) -> F.Column:
     """>= 10 High Value; 7 to 9 Medium Value; anything else (or null) Low Value."""
     return (
@@ -146,6 +201,19 @@ def spend_terciles(metrics: DataFrame) -> DataFrame:
     With n = 3k + r the groups hold k + [r >= 1], k + [r >= 2] and k customers, so
     the cut ranks are ceil(n / 3) and ceil(2n / 3).
     """
+    if fits_one_task(metrics):
+        ranked = metrics.withColumn(
+            "_rank", F.row_number().over(Window.orderBy(F.desc("monetary"), F.asc("customer_id")))
+        ).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy()))
+        rank, n = F.col("_rank"), F.col("_n")
+        segment = F.when(rank <= F.ceil(n / 3), F.lit(HIGH)).when(rank <= F.ceil(n * 2 / 3), F.lit(MEDIUM)).otherwise(F.lit(LOW))
+        return ranked.select(
+            "customer_id",
+            F.col("recency").cast("int").alias("recency"),
+            F.col("frequency").cast("long").alias("frequency"),
+            F.col("monetary").cast("double").alias("monetary"),
+            segment.alias("segment"),
+        )
     keyed = metrics.withColumn("_neg_monetary", -F.col("monetary"))
     n = keyed.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
     targets = n.select(
