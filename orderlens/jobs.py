@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.cleaning import clean_sales as _clean_sales
 from orderlens.operators.fact import fact_from_rows
-from orderlens.plans import approx, batch, breakdowns, customers, feeds, models, quality, reports, segments, trends
+from orderlens.plans import approx, baskets, batch, breakdowns, customers, feeds, models, quality, reports, segments, trends
 from orderlens.session import fresh_work_dir
 from orderlens.sources import synthetic
 from orderlens.sources.tables import load_shop_tables, read_customers, read_feed_lines, read_order_rows, read_products
@@ -419,3 +419,8 @@ def feed_quarantine_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined drop lines counted per file and reason, largest first."""
     return feeds.feed_quarantine_reasons(read_feed_lines(spark, base_dir))
 
+
+
+def product_pair_copurchase(spark: SparkSession, base_dir: str, min_customers: int = 20) -> DataFrame:
+    """Pairs of products bought by at least min_customers of the same customers."""
+    return baskets.product_pair_copurchase(load_orders(spark, base_dir), min_customers)
