@@ -56,3 +56,14 @@ def test_fact_sales_published_for_sql(spark):
     published = jobs.fact_sales(spark, base, out)
     assert published.columns == jobs.load_fact(spark, base).columns
     assert spark.sql("SELECT count(*) FROM fact_sales").collect()[0][0] == published.count()
+
+
+def test_run_summaries_match_sql(spark):
+    from support import assert_same_rows, duck_for
+
+    base = table_dir("odd")
+    con = duck_for(base)
+    assert_same_rows(jobs.report_run(spark, base, tempfile.mkdtemp(prefix="run-")), con, batch.REPORT_RUN_SQL)
+    assert_same_rows(
+        jobs.sql_report_batch(spark, base, tempfile.mkdtemp(prefix="sql-")), con, batch.SQL_REPORT_BATCH_SQL
+    )
