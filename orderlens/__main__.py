@@ -4,8 +4,9 @@
     python -m orderlens run revenue_by_category /data/shop --out /data/reports/revenue_by_category
     python -m orderlens run report_run /data/shop --out /data/reports
 
-``--out`` writes the result as a headed CSV folder (jobs that write their own
-outputs, such as ``report_run``, take it as their output folder). Without it the
+``--out`` is the output folder of jobs that write their results (reports as
+headed CSV folders named after them); other jobs' results are written there as
+one headed CSV folder. Without it the
 first rows are printed. ``--master`` and ``--shuffle-partitions`` size the session.
 """
 
@@ -19,8 +20,6 @@ from orderlens import jobs
 from orderlens.session import build_session
 from orderlens.sources.csv_files import write_headed_csv
 
-WRITING_JOBS = {"report_run", "sql_report_batch", "fact_sales", "ingest_sales_csv", "merge_feed_orders"}
-
 
 def available_jobs() -> dict:
     skip = {"load_fact", "load_orders"}
@@ -54,8 +53,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job}; see 'list'")
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     job = registry[args.job]
-    if args.job in WRITING_JOBS:
-        result = job(spark, args.tables, args.out)
+    if "out_dir" in inspect.signature(job).parameters:
+        result = job(spark, args.tables, out_dir=args.out)
         result.show(args.show, truncate=False)
     else:
         result = job(spark, args.tables)

@@ -18,6 +18,7 @@ from orderlens.operators.fact import fact_from_rows
 from orderlens.plans import approx, baskets, batch, breakdowns, customers, feeds, models, quality, reports, segments, trends
 from orderlens.session import fresh_work_dir
 from orderlens.sources import synthetic
+from orderlens.sources.csv_files import write_and_read_back, write_parquet_table
 from orderlens.sources.tables import load_shop_tables, read_customers, read_feed_lines, read_order_rows, read_products
 
 
@@ -32,29 +33,35 @@ def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return _clean_sales(read_order_rows(spark, base_dir))
 
 
-def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def _written(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str, single_file: bool = True) -> DataFrame:
+    """Write a report as a headed CSV folder named after it and return the written rows."""
+    folder = out_dir or fresh_work_dir(spark, "reports")
+    return write_and_read_back(df, os.path.join(folder, name), single_file)
+
+
+def kpi_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Three metric rows: total_revenue, conversion_rate (a fraction), average_order_value."""
-    return reports.kpi_summary(load_fact(spark, base_dir))
+    return _written(spark, reports.kpi_summary(load_fact(spark, base_dir)), out_dir, "kpi_summary")
 
 
-def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The n named products with the highest completed revenue, unrounded."""
-    return reports.top_products(load_fact(spark, base_dir))
+    return _written(spark, reports.top_products(load_fact(spark, base_dir)), out_dir, "top_products")
 
 
-def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Completed revenue per product category (null is its own group), largest first."""
-    return reports.revenue_by_category(load_fact(spark, base_dir))
+    return _written(spark, reports.revenue_by_category(load_fact(spark, base_dir)), out_dir, "revenue_by_category")
 
 
-def conversion_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+def conversion_by_source(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Percent of all orders flagged completed, per traffic source, highest first."""
-    return reports.conversion_by_source(load_fact(spark, base_dir))
+    return _written(spark, reports.conversion_by_source(load_fact(spark, base_dir)), out_dir, "conversion_by_source")
 
 
-def top_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The n customers (null id included) with the highest completed revenue."""
-    return reports.top_customers(load_fact(spark, base_dir))
+    return _written(spark, reports.top_customers(load_fact(spark, base_dir)), out_dir, "top_customers")
 
 
 def top_products_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,9 +79,10 @@ def monthly_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.monthly_revenue_trend(load_fact(spark, base_dir))
 
 
-def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """RFM metrics, quartile scores, total score and value segment per customer."""
-    return segments.customer_segments(load_fact(spark, base_dir))
+    segments_df = segments.customer_segments(load_fact(spark, base_dir))
+    return _written(spark, segments_df, out_dir, "customer_segments", single_file=False)
 
 
 def segment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,14 +183,17 @@ def profit_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 # Monthly series and forecasts.
 
 
-def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Completed revenue per observed month, unrounded, with its zero-based position."""
-    return trends.monthly_sales(load_fact(spark, base_dir))
+    return _written(spark, trends.monthly_sales(load_fact(spark, base_dir)), out_dir, "monthly_sales")
 
 
-def sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The least-squares line extended over the next ``periods`` calendar months."""
-    return trends.sales_forecast(load_fact(spark, base_dir))
+    fact = load_fact(spark, base_dir)
+    folder = out_dir or fresh_work_dir(spark, "reports")
+    _written(spark, trends.monthly_sales(fact), folder, "monthly_sales")
+    return _written(spark, trends.sales_forecast(fact), folder, "sales_forecast")
 
 
 def forecast_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -277,10 +288,12 @@ def orphan_orders_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # Data quality.
 
 
-def data_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def data_quality_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One (check, row_count) row per check; 21 checks."""
     t = load_shop_tables(spark, base_dir)
-    return quality.data_quality_summary(t.orders, t.customers, t.products)
+    summary = quality.data_quality_summary(t.orders, t.customers, t.products)
+    folder = out_dir or fresh_work_dir(spark, "quality")
+    return quality.write_quality_summary(summary, os.path.join(folder, "data_quality_summary"))
 
 
 def duplicate_order_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -347,10 +360,15 @@ def merge_feed_orders(spark: SparkSession, base_dir: str, out_dir: str | None =
     )
 
 
-def generate_sales_rows(spark: SparkSession, base_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+def generate_sales_rows(
+    spark: SparkSession, base_dir: str, n: int | None = None, seed: int = 42, out_dir: str | None = None
+) -> DataFrame:
     """A stand-in order table drawn from the folder's dimensions; by default as many rows as order_rows."""
     rows = n if n is not None else read_order_rows(spark, base_dir).count()
-    return synthetic.generate_sales(spark, read_customers(spark, base_dir), read_products(spark, base_dir), rows, seed)
+    generated = synthetic.generate_sales(spark, read_customers(spark, base_dir), read_products(spark, base_dir), rows, seed)
+    target = os.path.join(out_dir or fresh_work_dir(spark, "generated"), "sales")
+    write_parquet_table(generated, target)
+    return spark.read.parquet(target)
 
 
 # Approximate and sampled reports.

@@ -10,6 +10,8 @@ column.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,8 @@ from orderlens import schemas
 from orderlens.operators.cleaning import first_arrival
 from orderlens.operators.joins import broadcast_if_small, left_join_dimension
 from orderlens.plans import duckdb_sql as q
+from orderlens.session import materialize
+from orderlens.sources.csv_files import write_and_read_back
 
 # Status and traffic-source spellings that count as standard.
 STANDARD_STATUSES = ("Completed", "Cancelled", "Returned")
@@ -85,11 +89,17 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["order_id", "ingest_seq"])
 
 
-def require_rows(summary_rows: list) -> None:
-    """Fail a run whose summary shows an empty order table."""
-    total = {r["check"]: r["row_count"] for r in summary_rows}.get("total_rows", 0)
-    if not total:
+def write_quality_summary(summary: DataFrame, path: str) -> DataFrame:
+    """Fail when the order table is empty; else write the checks with the run time as headed CSV.
+
+    Returns the (check, row_count) rows that were written.
+    """
+    kept = materialize(summary)
+    total = kept.where(F.col("check") == "total_rows").select("row_count").first()
+    if total is None or not total[0]:
         raise EmptyInputError("order_rows is empty")
+    stamped = kept.withColumn("run_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp"))
+    return write_and_read_back(stamped, path, single_file=True).select("check", "row_count")
 
 
 def duplicate_order_report(rows: DataFrame) -> DataFrame:

@@ -101,3 +101,15 @@ def write_headed_csv(df: DataFrame, path: str, single_file: bool = False) -> Non
 def write_parquet_table(df: DataFrame, path: str) -> None:
     """Write a Parquet table folder, replacing earlier content."""
     write_folder(df, path, "parquet")
+
+
+def write_and_read_back(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Write a headed CSV folder and return its rows, read back with the same schema."""
+    write_headed_csv(df, path, single_file)
+    return (
+        df.sparkSession.read.schema(df.schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(path)
+    )

@@ -135,3 +135,25 @@ def test_half_cent_mean_rounds_away_from_zero(spark):
     fact = _fact(spark, rows)
     assert dict(reports.kpi_summary(fact).collect())["average_order_value"] == 1.02
     assert reports.country_performance(fact).collect()[0]["avg_order_value"] == 1.02
+
+
+def test_quality_run_fails_on_empty_orders_and_stamps_the_run(spark):
+    import os
+    import tempfile
+
+    from orderlens.plans import quality
+
+    customers = spark.createDataFrame([(1, "C1", "New", "USA", None)], schemas.CUSTOMERS)
+    products = spark.createDataFrame([(1, "P1", "Home", D("0.50"), D("1.00"))], schemas.PRODUCTS)
+    out = tempfile.mkdtemp(prefix="quality-")
+    empty = quality.data_quality_summary(_orders(spark, []), customers, products)
+    with pytest.raises(quality.EmptyInputError):
+        quality.write_quality_summary(empty, os.path.join(out, "empty"))
+    assert not os.path.exists(os.path.join(out, "empty"))
+    summary = quality.data_quality_summary(
+        _orders(spark, [(1, "2025-01-01", 1, 1, "1.00", "Completed")]), customers, products
+    )
+    written = dict(quality.write_quality_summary(summary, os.path.join(out, "one")).collect())
+    assert written["total_rows"] == 1 and len(written) == 21
+    header = open(next(os.path.join(out, "one", f) for f in os.listdir(os.path.join(out, "one")) if f.endswith(".csv"))).readline()
+    assert header.strip() == "check,row_count,run_at"
