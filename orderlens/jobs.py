@@ -190,10 +190,9 @@ def monthly_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 def sales_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The least-squares line extended over the next ``periods`` calendar months."""
-    fact = load_fact(spark, base_dir)
     folder = out_dir or fresh_work_dir(spark, "reports")
-    _written(spark, trends.monthly_sales(fact), folder, "monthly_sales")
-    return _written(spark, trends.sales_forecast(fact), folder, "sales_forecast")
+    series = _written(spark, trends.monthly_sales(load_fact(spark, base_dir)), folder, "monthly_sales")
+    return _written(spark, trends.forecast_from_series(series), folder, "sales_forecast")
 
 
 def forecast_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:

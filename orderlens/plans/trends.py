@@ -38,6 +38,12 @@ def sales_forecast(fact: DataFrame, periods: int = PERIODS) -> DataFrame:
     return extend_line(fit_line(monthly_series(fact)), periods).orderBy("order_month")
 
 
+def forecast_from_series(monthly: DataFrame, periods: int = PERIODS) -> DataFrame:
+    """The forecast from an already computed monthly series (order_month, net_sales, month_idx)."""
+    series = monthly.select("order_month", F.col("net_sales").alias("revenue"), "month_idx")
+    return extend_line(fit_line(series), periods).orderBy("order_month")
+
+
 def _grouped_forecast(fact: DataFrame, key: str, periods: int) -> DataFrame:
     series = monthly_series(fact, [key])
     return extend_line(fit_line(series, [key]), periods, [key])
