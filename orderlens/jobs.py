@@ -441,3 +441,15 @@ def feed_quarantine_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_pair_copurchase(spark: SparkSession, base_dir: str, min_customers: int = 20) -> DataFrame:
     """Pairs of products bought by at least min_customers of the same customers."""
     return baskets.product_pair_copurchase(load_orders(spark, base_dir), min_customers)
+
+
+def generate_customer_rows(spark: SparkSession, base_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """A stand-in customer table; by default as many rows as shop_customers."""
+    rows = n if n is not None else read_customers(spark, base_dir).count()
+    return synthetic.generate_customers(spark, rows, seed)
+
+
+def generate_product_rows(spark: SparkSession, base_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """A stand-in product catalogue; by default as many rows as shop_products."""
+    rows = n if n is not None else read_products(spark, base_dir).count()
+    return synthetic.generate_products(spark, rows, seed)
