@@ -1,8 +1,8 @@
 """SparkSession construction and shared working folders.
 
-The defaults favour large batch jobs: adaptive execution re-plans joins and
-partition counts at run time, splits skewed shuffle partitions, and the web UI
-stays off. Working folders for checkpoints and streaming state always live under
+The defaults favour large jobs: adaptive execution re-plans joins and partition
+counts at run time and splits skewed shuffle partitions, streaming state is kept
+in RocksDB, and the web UI stays off. Working folders for checkpoints and streaming state always live under
 the session's ``spark.checkpoint.dir`` so that they are on shared storage on a
 cluster; only a local session without that setting gets a private temporary one.
 """
@@ -25,6 +25,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (for example running totals per customer) lives in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
