@@ -33,3 +33,15 @@ def months_between_labels(later: Column | str, earlier: Column | str) -> Column:
         + F.substring(a, 6, 2).cast("int")
         - F.substring(b, 6, 2).cast("int")
     )
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
+def utc_midnight(date_col: Column | str, plus_days: int = 0) -> Column:
+    """The instant of UTC midnight starting a date (optionally some days later)."""
+    c = F.col(date_col) if isinstance(date_col, str) else date_col
+    return F.timestamp_seconds((F.unix_date(c) + plus_days).cast("long") * 86400)

@@ -104,3 +104,19 @@ def test_roll_ups_equal_batch_reports(streamed):
     assert by_source == want
     customers = {r["customer_id"]: r["completed_orders"] for r in out.rollup("customer_totals").collect()}
     assert customers == {7: 5, 8: 1}
+
+
+def test_lateness_uses_utc_whatever_the_session_zone(spark):
+    from orderlens.functions.dates import utc_date
+    from orderlens.streaming.orders import on_time
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame(
+            [(dt.date(2025, 1, 1), "2025-01-09 00:00:00+00:00"), (dt.date(2025, 1, 1), "2025-01-09 00:00:01+00:00")],
+            "order_date date, at string",
+        ).select("order_date", F.to_timestamp("at").alias("loaded_at"))
+        got = [(r[0], r[1]) for r in df.select(on_time(), utc_date("loaded_at")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [(True, dt.date(2025, 1, 9)), (False, dt.date(2025, 1, 9))]
