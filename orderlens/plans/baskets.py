@@ -38,16 +38,24 @@ def basket_items(orders: DataFrame) -> DataFrame:
     )
 
 
-def count_pairs_in_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-    """For one bucket of baskets (customer_id, item): customers per item pair a <= b."""
-    if rows.empty:
-        return pd.DataFrame({"a": [], "b": [], "customers": []}, dtype="int64")
-    both = rows.merge(rows, on="customer_id", suffixes=("_a", "_b"))
-    both = both[both["item_a"] <= both["item_b"]]
-    width = int(rows["item"].max()) + 1
-    codes = both["item_a"].to_numpy(np.int64) * width + both["item_b"].to_numpy(np.int64)
-    pairs, counts = np.unique(codes, return_counts=True)
-    return pd.DataFrame({"a": pairs // width, "b": pairs % width, "customers": counts.astype(np.int64)})
+def _pair_counter():
+    """Build the per-bucket counter as a closure, so that it ships to executors by value."""
+
+    def count_pairs_in_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+        """For one bucket of baskets (customer_id, item): customers per item pair a <= b."""
+        if rows.empty:
+            return pd.DataFrame({"a": [], "b": [], "customers": []}, dtype="int64")
+        both = rows.merge(rows, on="customer_id", suffixes=("_a", "_b"))
+        both = both[both["item_a"] <= both["item_b"]]
+        width = int(rows["item"].max()) + 1
+        codes = both["item_a"].to_numpy(np.int64) * width + both["item_b"].to_numpy(np.int64)
+        pairs, counts = np.unique(codes, return_counts=True)
+        return pd.DataFrame({"a": pairs // width, "b": pairs % width, "customers": counts.astype(np.int64)})
+
+    return count_pairs_in_bucket
+
+
+count_pairs_in_bucket = _pair_counter()
 
 
 def product_pair_copurchase(orders: DataFrame, min_customers: int = MIN_CUSTOMERS) -> DataFrame:
@@ -59,9 +67,14 @@ def product_pair_copurchase(orders: DataFrame, min_customers: int = MIN_CUSTOMER
     indexed = baskets.join(broadcast_if_small(items), "product_id").select(
         "customer_id", "item", F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).alias("_bucket")
     )
+    counter = _pair_counter()
+
+    def count_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        return counter(pdf[["customer_id", "item"]])
+
     counted = materialize(
         indexed.groupBy("_bucket")
-        .applyInPandas(lambda pdf: count_pairs_in_bucket(pdf[["customer_id", "item"]]), PAIR_COUNTS)
+        .applyInPandas(count_bucket, PAIR_COUNTS)
         .groupBy("a", "b")
         .agg(F.sum("customers").alias("customers"))
     )
