@@ -2,9 +2,12 @@
 
 The folder must contain ``order_rows.parquet``, ``shop_customers.parquet``,
 ``shop_products.parquet`` and, for the feed jobs, ``order_feed_lines.parquet``.
-Every job returns a lazy DataFrame; nothing is computed until it is written or
-collected, except the small size checks that decide whether a dimension is
-broadcast.
+Jobs whose work includes writing (the standard reports, the quality summary,
+generated tables, the batch runs and the feed jobs) write to ``out_dir``, or to
+a fresh folder under the session's checkpoint root, and return the rows they
+wrote. The other jobs return lazy DataFrames: nothing is computed until the
+result is written or collected, apart from the small size checks that decide
+whether a dimension is broadcast.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ def kpi_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def top_products(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The n named products with the highest completed revenue, unrounded."""
+    """The ten named products with the highest completed revenue, unrounded."""
     return _written(spark, reports.top_products(load_fact(spark, base_dir)), out_dir, "top_products")
 
 
@@ -60,12 +63,12 @@ def conversion_by_source(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def top_customers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The n customers (null id included) with the highest completed revenue."""
+    """The ten customers (null id included) with the highest completed revenue."""
     return _written(spark, reports.top_customers(load_fact(spark, base_dir)), out_dir, "top_customers")
 
 
 def top_products_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The n product names with the highest completed revenue, rounded; the unnamed group competes."""
+    """The ten product names with the highest completed revenue, rounded; the unnamed group competes."""
     return reports.top_products_by_revenue(load_fact(spark, base_dir))
 
 
