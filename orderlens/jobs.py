@@ -22,6 +22,7 @@ from orderlens.plans import approx, baskets, batch, breakdowns, customers, feeds
 from orderlens.session import fresh_work_dir
 from orderlens.sources import synthetic
 from orderlens.sources.csv_files import write_and_read_back, write_parquet_table
+from orderlens.sources.versioned import VersionedTable
 from orderlens.sources.tables import load_shop_tables, read_customers, read_feed_lines, read_order_rows, read_products
 
 
@@ -352,12 +353,12 @@ def ingest_sales_csv(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 
 def merge_feed_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the drops into a copy of the order table written under ``out_dir``."""
+    """Merge the drops into the order table kept as versions under ``out_dir`` (next version per merge)."""
     target = out_dir or fresh_work_dir(spark, "merge")
     return feeds.apply_merge(
         read_order_rows(spark, base_dir),
         read_feed_lines(spark, base_dir),
-        os.path.join(target, "orders"),
+        VersionedTable(os.path.join(target, "orders")),
         os.path.join(target, "quarantine"),
     )
 
