@@ -1,7 +1,7 @@
 """Command line: run one job over a table folder and write or show its result.
 
     python -m orderlens list
-    python -m orderlens run revenue_by_category /data/shop --out /data/reports/revenue_by_category
+    python -m orderlens run revenue_by_category /data/shop --out /data/reports
     python -m orderlens run report_run /data/shop --out /data/reports
 
 ``--out`` is the output folder of jobs that write their results (reports as
