@@ -31,21 +31,33 @@ def test_narrow_report_reads_only_its_columns(spark):
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.revenue_by_category, jobs.kpi_summary, jobs.customer_segments, jobs.cohort_retention,
-        jobs.data_quality_summary, jobs.monthly_sales, jobs.top_customers_per_country, jobs.daily_revenue,
-    ],
-    ids=lambda f: f.__name__,
-)
-def test_no_python_in_plans(spark, job):
-    plan = plan_of(job(spark, table_dir("sf0.001")))
-    assert not [n for n in PYTHON_NODES if n in plan]
+def _fact_plans(spark):
+    from orderlens.plans import quality, reports, segments, trends
+    from orderlens.sources.tables import load_shop_tables
+
+    base = table_dir("sf0.001")
+    fact = jobs.load_fact(spark, base)
+    t = load_shop_tables(spark, base)
+    return {
+        "revenue_by_category": reports.revenue_by_category(fact),
+        "kpi_summary": reports.kpi_summary(fact),
+        "customer_segments": segments.customer_segments(fact),
+        "monthly_sales": trends.monthly_sales(fact),
+        "top_customers_per_country": reports.top_customers_per_country(fact),
+        "data_quality_summary": quality.data_quality_summary(t.orders, t.customers, t.products),
+        "cohort_retention": jobs.cohort_retention(spark, base),
+        "daily_revenue": jobs.daily_revenue(spark, base),
+    }
+
+
+def test_no_python_in_plans(spark):
+    for name, df in _fact_plans(spark).items():
+        plan = plan_of(df)
+        assert not [n for n in PYTHON_NODES if n in plan], name
 
 
 def test_small_catalogue_is_broadcast(spark):
-    plan = plan_of(jobs.revenue_by_category(spark, table_dir("sf0.001")))
+    plan = plan_of(_fact_plans(spark)["revenue_by_category"])
     assert "BroadcastHashJoin" in plan
 
 
