@@ -1,7 +1,9 @@
 """Wiring of the order streams: where each query keeps its output and checkpoint.
 
 ``start_clean`` runs the clean layer over a landing folder. ``start_downstream``
-starts the queries that read the raw landing rows or the clean table. Each query
+starts the queries that read the raw landing rows or the clean table; the
+status-change query looks first arrivals up in the clean table, so it trails
+the clean layer. Each query
 has its own checkpoint folder, so any of them can be stopped and restarted
 independently; with ``available_now`` a run processes what has landed and stops.
 ``StreamOutputs`` reads the current results back as batch DataFrames.
@@ -55,9 +57,12 @@ def start_clean(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    stream = orders.order_row_stream(spark, landing_dir, max_files_per_trigger)
-    step = orders.CleanOrdersBatch(paths.table("clean_orders"), paths.table("status_changes"))
-    writer = stream.writeStream.foreachBatch(step).option("checkpointLocation", paths.checkpoint("clean_orders"))
+    stream = orders.first_arrivals_stream(orders.order_row_stream(spark, landing_dir, max_files_per_trigger))
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(orders.NewFirstArrivals(paths.table("clean_orders")))
+        .option("checkpointLocation", paths.checkpoint("clean_orders"))
+    )
     return _trigger(writer, available_now, interval).queryName("clean_orders").start()
 
 
@@ -99,6 +104,12 @@ def start_downstream(
     start(orders.late_arrivals_stream(raw), "late_arrivals")
     start(orders.hourly_arrivals_stream(raw), "hourly_rows", ["window_start"])
     start(orders.hourly_new_orders_stream(clean), "hourly_new_orders", ["window_start"])
+    status = (
+        raw.writeStream.foreachBatch(orders.StatusChangesBatch(paths.table("clean_orders"), paths.table("status_changes")))
+        .option("checkpointLocation", paths.checkpoint("status_changes"))
+        .queryName("status_changes")
+    )
+    started.append(_trigger(status, available_now, interval).start())
     return started
 
 
