@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from orderlens import schemas
 from orderlens.operators.cleaning import first_arrival
 from orderlens.operators.joins import broadcast_if_small, left_join_dimension
-from orderlens.plans import duckdb_sql as q
 from orderlens.session import materialize
 from orderlens.sources.csv_files import write_and_read_back
 
