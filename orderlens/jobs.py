@@ -457,3 +457,10 @@ def generate_product_rows(spark: SparkSession, base_dir: str, n: int | None = No
     """A stand-in product catalogue; by default as many rows as shop_products."""
     rows = n if n is not None else read_products(spark, base_dir).count()
     return synthetic.generate_products(spark, rows, seed)
+
+
+def customer_churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per RFM segment: repeat customers away longer than twice their usual gap between purchases."""
+    t = load_shop_tables(spark, base_dir)
+    fact = fact_from_rows(t.orders, t.customers, t.products)
+    return segments.customer_churn_risk(fact, customers.days_between_orders(_clean_sales(t.orders)))

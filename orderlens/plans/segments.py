@@ -218,3 +218,37 @@ RFM_SEGMENT_MIGRATION_SQL = q.with_fact_ctes(
 FROM segments_b b FULL OUTER JOIN segments a ON a.customer_id = b.customer_id
 GROUP BY 1, 2""",
 )
+
+
+def customer_churn_risk(fact: DataFrame, gaps: DataFrame, factor: int = 2) -> DataFrame:
+    """Per RFM segment: repeat customers, and how many have been away longer than ``factor``
+    times their usual gap between purchases.
+
+    ``gaps`` holds one row per customer with at least two purchase days (``mean_gap_days``).
+    """
+    scored = rfm.customer_segments(fact).select("customer_id", "recency", "segment")
+    joined = scored.join(gaps.select("customer_id", "mean_gap_days"), "customer_id")
+    away = F.col("recency") > F.lit(factor) * F.col("mean_gap_days")
+    return joined.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("repeat_customers"),
+        F.count(F.when(away, 1)).alias("at_risk"),
+    ).withColumn("at_risk_pct", pct(F.col("at_risk"), F.col("repeat_customers")))
+
+
+CUSTOMER_CHURN_RISK_SQL = q.with_fact_ctes(
+    _SCORED
+    + """,
+days AS (
+    SELECT DISTINCT customer_id, order_date FROM orders
+    WHERE order_status = 'Completed' AND customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+gaps AS (
+    SELECT customer_id, avg(gap) AS mean_gap FROM (
+        SELECT customer_id, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+        FROM days) WHERE gap IS NOT NULL GROUP BY customer_id
+),
+joined AS (SELECT s.segment, s.recency > 2 * g.mean_gap AS away FROM segments s JOIN gaps g USING (customer_id))""",
+    f"""SELECT segment, count(*) AS repeat_customers, count(*) FILTER (WHERE away) AS at_risk,
+       {q.round_div('count(*) FILTER (WHERE away)', 'count(*)', 2, 100)} AS at_risk_pct
+FROM joined GROUP BY segment""",
+)

@@ -46,3 +46,9 @@ def test_distributed_ranks_match_sql(spark, folder, job, sql, monkeypatch):
     monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
     base = table_dir(folder)
     assert_same_rows(job(spark, base), duck_for(base), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_churn_risk_matches_sql(spark, folder):
+    base = table_dir(folder)
+    assert_same_rows(jobs.customer_churn_risk(spark, base), duck_for(base), segments.CUSTOMER_CHURN_RISK_SQL)
