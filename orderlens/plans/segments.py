@@ -63,22 +63,20 @@ def rfm_quartile_edges(fact: DataFrame) -> DataFrame:
 
 
 def approx_rfm_quartile_edges(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate quartile edges (rank error far below 1%) from bounded-memory sketches."""
+    """Approximate quartile edges (rank error far below 1%) from bounded-memory sketches, in one pass."""
     metrics = rfm.rfm_metrics(fact)
     probs = list(rfm.QUARTILES)
-    parts = []
-    for m in rfm.MEASURES:
-        edges = metrics.where(F.col(m).isNotNull()).agg(F.percentile_approx(m, probs, accuracy).alias("_e"))
-        parts.append(
-            edges.where(F.col("_e").isNotNull()).select(
-                F.lit(m).alias("measure"),
-                F.posexplode("_e").alias("_i", "_edge"),
-            ).select(
-                "measure",
-                F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("p"),
-                F.col("_edge").cast("double").alias("edge"),
-            )
+    sketches = metrics.agg(*[F.percentile_approx(m, probs, accuracy).alias(m) for m in rfm.MEASURES])
+    parts = [
+        sketches.where(F.col(m).isNotNull())
+        .select(F.lit(m).alias("measure"), F.posexplode(m).alias("_i", "_edge"))
+        .select(
+            "measure",
+            F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("p"),
+            F.col("_edge").cast("double").alias("edge"),
         )
+        for m in rfm.MEASURES
+    ]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
