@@ -53,3 +53,23 @@ def test_recommendations_are_ten_unbought_products(spark):
     assert per.where((F.col("n") != 10) | (F.col("d") != 10) | (F.col("r") != 10)).count() == 0
     assert per.count() == bought.select("customer_id").distinct().count()
     recs.unpersist()
+
+
+def test_recommendations_find_held_out_purchases(spark):
+    from orderlens.sources.synthetic import uniform
+
+    orders = jobs.load_orders(spark, table_dir("sf0.01"))
+    held = uniform(7, "held-out", F.xxhash64("customer_id", "product_id")) < 0.2
+    train, test = orders.where(~held), orders.where(held)
+    recs = models.product_recommendations(train).select("customer_id", "product_id")
+    train_pairs = models.purchases(train).select("customer_id", "product_id")
+    fresh = (
+        models.purchases(test).select("customer_id", "product_id")
+        .join(train_pairs, ["customer_id", "product_id"], "left_anti")
+        .join(train_pairs.select("customer_id").distinct(), "customer_id", "left_semi")
+    )
+    hits = fresh.join(recs, ["customer_id", "product_id"], "left_semi").count()
+    products = orders.select("product_id").distinct().count()
+    hit_rate = hits / fresh.count()
+    # Ten random unbought products would find a held-out purchase about 10 / products of the time.
+    assert hit_rate > 3 * 10 / products
