@@ -37,11 +37,14 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
+    max_partition_mb: int | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the library's defaults.
 
     ``shuffle_partitions`` should be sized so a shuffle partition holds roughly
-    100-200 MB at the target scale; adaptive execution coalesces it downwards.
+    100-200 MB at the target scale (about total shuffled bytes / 150 MB);
+    adaptive execution coalesces it downwards. ``max_partition_mb`` caps the
+    bytes of input per scan task (Spark's default is 128 MB).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -49,6 +52,8 @@ def build_session(
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if max_partition_mb is not None:
+        settings["spark.sql.files.maxPartitionBytes"] = f"{max_partition_mb}m"
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
