@@ -17,6 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# A null marker that never occurs in text: unquoted blank fields are null, while a
+# quoted empty field ("") stays an empty string.
+_NO_NULL_TEXT = "\u0001"
+
+
 def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV with a declared schema; blanks are null, a malformed value fails the read."""
     return (
@@ -25,6 +30,7 @@ def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
+        .option("nullValue", _NO_NULL_TEXT)
         .csv(path)
     )
 
@@ -111,5 +117,6 @@ def write_and_read_back(df: DataFrame, path: str, single_file: bool = False) ->
         .option("header", True)
         .option("multiLine", True)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("nullValue", _NO_NULL_TEXT)
         .csv(path)
     )
