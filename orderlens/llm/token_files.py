@@ -13,6 +13,7 @@ import os
 import re
 import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 from types import ModuleType
 
@@ -23,9 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 16
-# Ids of word sequences that a Python worker remembers between batches and tasks.
-REMEMBERED = 400_000
-SPACE_RUN = re.compile(r"\s | \s")
+# A Python worker remembers the ids of up to twice as many different words, from task to task.
+REMEMBERED = 350_000
+# A full stop or comma in front of white space, but not behind a word.
+PUNCTUATION_RUN = re.compile(r"[.,]\s(?<=[\W_]..)", re.S)
+# Texts with these are not cut: runs of white space, and white space other than spaces and line feeds.
+UNCUT = ("  ", " \n", "\n ", "\n\n\n", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
+
 
 BLOCKS = "part int, block int, doc_ids array<long>, lengths array<int>, n_ids long, width int, bits binary"
 
@@ -56,35 +61,46 @@ def unpack(packed: bytes, width: int, n: int, start: int = 0) -> np.ndarray:
 class WordwiseEncoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering the ids of each word.
 
-    The tokenizer starts a new piece at a single space between other characters, and no merge
-    crosses pieces, so the ids of a text are those of its space-led words in a row. Texts with longer
-    runs of white space around a space are encoded whole.
+    The tokenizer cuts a text into pieces before it merges bytes: at a space (which goes with the word after
+    it), at a line feed, and between a word and the punctuation behind it. No merge crosses pieces, so the ids of a
+    text are those of its pieces in a row. Where white space or punctuation runs on, a text is cut less, or not at
+    all, because such runs are pieces of their own.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Special tokens inside a text end the text before them.
+        self.uncut = (*UNCUT, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [self.words(t) for t in texts]
-        new = list({w for ws in words for w in ws if w not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list({w for ws in words for w in ws})
+        pieces = [self.pieces(t) for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        new = []
+        for piece in set().union(*pieces):
+            if piece in self.known:
+                continue
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+            else:
+                new.append(piece)
         for i in range(0, len(new), 50_000):
             some = new[i : i + 50_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), dtype="<u4") for ws in words]
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[piece] = array("I", found.ids).tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, ps)), dtype="<u4") for ps in pieces]
 
-    @staticmethod
-    def words(text: str) -> list[str]:
-        if SPACE_RUN.search(text):
+    def pieces(self, text: str) -> list[str]:
+        if text.endswith("\n\n") or any(mark in text for mark in self.uncut):
             return [text]
-        first, *rest = text.split(" ")
-        return [first, *(" " + word for word in rest)]
+        cut = text.replace(" ", "\0 ").replace("\n", "\0\n\0")
+        if not PUNCTUATION_RUN.search(text):
+            cut = cut.replace(".\0", "\0.\0").replace(",\0", "\0,\0")
+        return cut.split("\0")
 
 
 def _encoder(path: str) -> WordwiseEncoder:
