@@ -15,12 +15,12 @@ from orderlens.llm.numbering import running_total
 from orderlens.operators.joins import broadcast_if_small
 from orderlens.session import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 
 
 def word_count(text: Column) -> Column:
     """Words separated by ASCII white space; a null text has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")).cast("long")
 
 
 def source_targets(
