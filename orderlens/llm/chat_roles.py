@@ -152,21 +152,22 @@ def format_stretch(
     return rows
 
 
-def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, pd.DataFrame]]:
-    """(conversation key, its rows) for each conversation in a sorted partition."""
-    held: list[pd.DataFrame] = []
+def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, dict[str, list]]]:
+    """(conversation key, its columns as lists) for each conversation in a sorted partition."""
+    key, held = None, {}
     for batch in batches:
         keys = batch["conv_key"].to_numpy()
-        edges = (np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist() if len(batch) else []
-        for start, stop in zip([0, *edges], [*edges, len(batch)]):
-            piece = batch.iloc[start:stop]
-            if held and len(piece) and held[0]["conv_key"].iloc[0] != piece["conv_key"].iloc[0]:
-                yield held[0]["conv_key"].iloc[0], pd.concat(held)
-                held = []
-            if len(piece):
-                held.append(piece)
+        starts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(batch)] if len(batch) else []
+        columns = {c: batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in batch.columns}
+        for start, stop in zip(starts, starts[1:]):
+            if keys[start] != key:
+                if held:
+                    yield key, held
+                key, held = keys[start], {c: [] for c in columns}
+            for c, values in columns.items():
+                held[c] += values[start:stop]
     if held:
-        yield held[0]["conv_key"].iloc[0], pd.concat(held)
+        yield key, held
 
 
 def repair_roles(df: DataFrame, conversation: str, turn: str, role: str, text: str) -> DataFrame:
@@ -205,23 +206,26 @@ def repair_roles(df: DataFrame, conversation: str, turn: str, role: str, text: s
         for part, (entry, leave) in chain_stretches(stretches).items():
             plans[part, key] = (entry, leave, part == stretches[0][0], part == stretches[-1][0])
 
+    names = [conversation, turn, "position", "role", "action", "inserted_before", "rendered"]
+
     def repaired(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
+        part, rows, position = TaskContext.get().partitionId(), [], 0
         for key, turns in _stretches(batches):
             roles = [role_code(r) for r in turns["role"]]
             plan = plans.get((part, key)) or (START, _best_exit(stretch_costs(roles)[START]), True, True)
-            found = format_stretch(roles, list(turns["text"]), *plan)
-            columns = ["role", "action", "inserted_before", "rendered"]
-            out = pd.DataFrame(found, columns=columns)
-            out.insert(0, "conversation", turns["conversation"].to_numpy())
-            out.insert(1, "turn", turns["turn"].to_numpy())
-            # Positions grow along a conversation, also from one partition to the next.
-            out.insert(2, "position", (part << 40) + np.arange(len(out)))
-            yield out
+            found = format_stretch(roles, turns["text"], *plan)
+            for conversation_id, number, turn_found in zip(turns["conversation"], turns["turn"], found):
+                # Positions grow along a conversation, also from one partition to the next.
+                rows.append((conversation_id, number, (part << 40) + position, *turn_found))
+                position += 1
+            if len(rows) >= 10_000:
+                yield pd.DataFrame(rows, columns=names, dtype=object)
+                rows = []
+        yield pd.DataFrame(rows, columns=names, dtype=object)
 
     kinds = {f.name: f.dataType.simpleString() for f in ordered.schema.fields}
     schema = (
         f"{conversation} {kinds['conversation']}, {turn} {kinds['turn']}, position long, role string, action string, "
         "inserted_before int, rendered string"
     )
-    return ordered.mapInPandas(lambda b: (x.set_axis([conversation, turn, *x.columns[2:]], axis=1) for x in repaired(b)), schema)
+    return ordered.mapInPandas(repaired, schema)
