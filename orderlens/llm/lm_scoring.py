@@ -8,6 +8,7 @@ and in training: each task trains on its own documents, and the tasks' weights a
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,11 +70,12 @@ def tokenize(text: str | None, frequent: dict[bytes, int]) -> np.ndarray:
     return np.array([i if i >= 0 else FREQUENT + zlib.crc32(w[-3:]) % rare for i, w in zip(ids, words)], dtype=np.uint16)
 
 
-def contexts(tokens: np.ndarray) -> np.ndarray:
-    """The neighbours of every word; beyond the text's ends there is padding."""
+def contexts(tokens: np.ndarray, picked: slice = slice(None)) -> np.ndarray:
+    """The neighbours of the picked words; beyond the text's ends there is padding."""
     reach = max(OFFSETS)
-    padded = np.concatenate([np.full(reach, PAD), tokens, np.full(reach, PAD)]).astype(np.intp)
-    return np.stack([padded[reach + o : reach + o + len(tokens)] for o in OFFSETS], axis=1)
+    padded = np.full(len(tokens) + 2 * reach, PAD, dtype=np.uint16)
+    padded[reach : reach + len(tokens)] = tokens
+    return np.stack([padded[reach + o : reach + o + len(tokens)][picked] for o in OFFSETS], axis=1)
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -129,7 +131,10 @@ def train_step(flat: np.ndarray, squares: np.ndarray, context: np.ndarray, targe
     back *= 1 - hidden**2
     g["hidden_bias"][...] = back.sum(axis=0)
     for i in range(len(OFFSETS)):
-        np.add.at(g["context"][i], context[:, i], back)
+        # The errors of each neighbour token, summed in sorted order.
+        by_token = np.argsort(context[:, i], kind="stable")
+        tokens, starts = np.unique(context[by_token, i], return_index=True)
+        g["context"][i][tokens] = np.add.reduceat(back[by_token], starts, axis=0)
     gradient /= n
     squares += gradient**2
     flat -= rate * gradient / (np.sqrt(squares) + 1e-6)
@@ -140,9 +145,10 @@ def frequent_words(df: DataFrame, text: str, n: int = FREQUENT) -> dict[bytes, i
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = pd.Series([w for t in batch["text"] for w in (t or "").encode("utf-8", "surrogatepass").lower().split()], dtype=object)
-            counts = words.value_counts()
-            yield pd.DataFrame({"word": counts.index.to_numpy(dtype=object), "n": counts.to_numpy()})
+            counts: Counter[bytes] = Counter()
+            for text in batch["text"]:
+                counts.update((text or "").encode("utf-8", "surrogatepass").lower().split())
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     counts = df.select(F.col(text).alias("text")).mapInPandas(counted, "word binary, n long")
     top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n).collect()
@@ -153,7 +159,7 @@ def train(tokens: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     """Weights trained on ``tokens`` (a binary column of 16-bit ids), averaged over all tasks by words seen."""
     weights = new_weights()
     for number in range(rounds):
-        start, rate = weights, 0.1 / (1 + number)
+        start, rate = weights, 0.1 / (1 + number) ** 0.5
 
         def trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             flat, squares, seen = start.copy(), np.full_like(start, 1e-4), 0
@@ -170,7 +176,7 @@ def train(tokens: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
                     ids = np.frombuffer(packed, dtype=np.uint16)
                     picked = slice((len(ids) + number * 2) % STRIDE, None, STRIDE)
                     if len(ids[picked]):
-                        held.append((contexts(ids)[picked], ids[picked]))
+                        held.append((contexts(ids, picked), ids[picked]))
                         waiting += len(held[-1][1])
                     if waiting >= BATCH:
                         step()
