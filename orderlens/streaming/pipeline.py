@@ -82,11 +82,12 @@ def start_downstream(
     paths: StreamPaths,
     available_now: bool = True,
     interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the raw-row queries and the roll-ups of the clean table."""
     started = []
-    clean = orders.clean_table_stream(spark, paths.table("clean_orders"))
-    raw = orders.order_row_stream(spark, landing_dir)
+    clean = orders.clean_table_stream(spark, paths.table("clean_orders"), max_files_per_trigger)
+    raw = orders.order_row_stream(spark, landing_dir, max_files_per_trigger)
 
     def start(df: DataFrame, name: str, keys: list[str] | None = None) -> None:
         if keys is None:
@@ -99,7 +100,6 @@ def start_downstream(
     for name, (keys, build, _) in ROLLUPS.items():
         start(build(clean), name, keys)
     start(rollups.revenue_by_category(clean, products), "revenue_by_category", ["category"])
-    start(rollups.closed_days(clean), "closed_days")
     start(rollups.late_orders(clean), "late_orders")
     start(orders.late_arrivals_stream(raw), "late_arrivals")
     start(orders.hourly_arrivals_stream(raw), "hourly_rows", ["window_start"])
@@ -144,7 +144,8 @@ class StreamOutputs:
         return rollups.read_revenue_by_category(self._keyed("revenue_by_category", ["category"]))
 
     def closed_days(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.table("closed_days"))
+        arrived = self._keyed("hourly_rows", ["window_start"])
+        return rollups.closed_days(self.rollup("daily_revenue"), arrived.agg(F.max("window_start")))
 
     def late_orders(self) -> DataFrame:
         return self.spark.read.parquet(self.paths.table("late_orders"))

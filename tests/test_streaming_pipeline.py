@@ -39,6 +39,8 @@ def _made_up_rows():
         _row(8, 5, d[2], net=None, source=None), _row(9, 6, d[3], product=None),
         _row(10, 7, d[0], landed=dt.datetime(2025, 1, 20, 9, 0)),   # lands 19 days late
         _row(11, 3, d[4], status="Completed"), _row(12, 8, d[5], customer=None),
+        # Dated a year ahead; the next order lands after it and still counts for its own day.
+        _row(13, 9, dt.date(2026, 1, 2), net="0.00", customer=None, landed=dt.datetime(2025, 1, 3, 1, 0)),
     ]
     return rows
 
@@ -67,7 +69,7 @@ def streamed(spark):
     first.stop()
     pipeline.await_all([pipeline.start_clean(spark, landing, paths, max_files_per_trigger=1)])
     products = spark.createDataFrame([(2001, "Lamp", "Home", D("5.00"), D("10.00"))], schemas.PRODUCTS)
-    pipeline.await_all(pipeline.start_downstream(spark, landing, products, paths))
+    pipeline.await_all(pipeline.start_downstream(spark, landing, products, paths, max_files_per_trigger=1))
     batch = spark.createDataFrame(rows, schemas.ORDER_ROWS)
     return pipeline.StreamOutputs(spark, paths), batch
 
@@ -81,7 +83,7 @@ def test_kpi_totals(streamed):
     out, batch = streamed
     clean = clean_sales(batch)
     got = out.rollup("kpi_totals").collect()[0]
-    assert got["orders"] == clean.count() == 8
+    assert got["orders"] == clean.count() == 9
     assert got["completed_orders"] == clean.where("order_status = 'Completed'").count()
     assert got["revenue"] == 50.0
 
@@ -96,6 +98,20 @@ def test_status_changes_and_late_rows(streamed):
     assert daily[dt.date(2025, 1, 1)]["late_orders"] == 1
 
 
+def test_days_close_by_arrival_time(streamed):
+    out, _ = streamed
+    closed = {r["order_date"]: r["orders"] for r in out.closed_days().collect()}
+    # The latest row lands on 20 January, so every day up to the sixth is closed and the order of 2026 is not.
+    assert closed == {dt.date(2025, 1, day): n for day, n in ((1, 2), (2, 1), (3, 1), (4, 1), (6, 1))}
+    assert [r["order_id"] for r in out.late_orders().collect()] == [7]
+
+
+def test_arrival_volume_counts_every_landed_row(streamed):
+    out, batch = streamed
+    volume = out.arrival_volume().agg(F.sum("rows"), F.sum("new_orders"), F.sum("late_rows")).first()
+    assert tuple(volume) == (batch.count(), 9, 1)
+
+
 def test_roll_ups_equal_batch_reports(streamed):
     out, batch = streamed
     clean = clean_sales(batch)
