@@ -53,7 +53,8 @@ def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
     parent = target_path.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if not fs.rename(staged_path, target_path):
+    # Some stores would move the folder into an existing target and report success.
+    if fs.exists(target_path) or not fs.rename(staged_path, target_path):
         raise OSError(f"could not move {staged} to {target}")
 
 
@@ -70,19 +71,27 @@ def _drop_own_staging(spark: SparkSession, staged: str) -> None:
 
 
 def write_folder(df: DataFrame, path: str, fmt: str, options: dict | None = None) -> None:
-    """Write ``df`` as a folder at ``path`` so that readers never see a partial result."""
+    """Write ``df`` as a folder at ``path`` so that readers never see a partial result.
+
+    The rows are written beside the target first. Only a complete folder takes its place; the earlier one is then
+    kept next to it under a ``_replaced-`` name, for its owner to remove. A failed write changes nothing.
+    """
     spark = df.sparkSession
-    writer_options = options or {}
-    if path_exists(spark, path):
-        df.write.mode("overwrite").options(**writer_options).format(fmt).save(path)
-        return
     staged = staging_path(path)
     try:
-        df.write.mode("error").options(**writer_options).format(fmt).save(staged)
+        df.write.mode("error").options(**(options or {})).format(fmt).save(staged)
     except Exception:
         _drop_own_staging(spark, staged)
         raise
-    publish_folder(spark, staged, path)
+    earlier = staging_path(path).replace("/_staging-", "/_replaced-") if path_exists(spark, path) else None
+    if earlier:
+        publish_folder(spark, path, earlier)
+    try:
+        publish_folder(spark, staged, path)
+    except Exception:
+        if earlier:
+            publish_folder(spark, earlier, path)
+        raise
 
 
 def write_headed_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -32,6 +32,16 @@ def test_failed_write_leaves_nothing(spark, tmp_path):
     assert not [n for n in os.listdir(tmp_path) if n.startswith("_staging")]
 
 
+def test_failed_overwrite_keeps_the_earlier_report(spark, tmp_path):
+    target = str(tmp_path / "report")
+    write_headed_csv(spark.createDataFrame([(1, "a")], "k int, v string"), target)
+    # Made-up rows whose last value cannot be cast, so the second write fails mid-job.
+    bad = spark.createDataFrame([("1",), ("x",)], "s string").select(F.col("s").cast("int").alias("n"))
+    with pytest.raises(Exception):
+        write_headed_csv(bad, target)
+    assert [tuple(r) for r in spark.read.option("header", True).csv(target).collect()] == [("1", "a")]
+
+
 def test_text_round_trips_verbatim(spark, tmp_path):
     rows = [("  padded  ", 1), ("", 2), (None, 3), ('with "quotes", and comma', 4), ("x", None)]
     df = spark.createDataFrame(rows, "t string, n int")
