@@ -1,11 +1,8 @@
-"""Join helpers: size-checked broadcasts.
-
-A dimension is broadcast only after counting that it holds at most ``max_rows``
-rows; beyond that bound the join is left to the planner, which shuffles both
-sides (and, with adaptive execution, splits skewed partitions of the larger one).
-The count reads at most ``max_rows + 1`` rows, so the check stays cheap even on a
-very large table. A session remembers each answer by the dimension's plan and its
-input files, so a new or replaced file triggers a new count.
+"""Join helpers: size-checked broadcasts and joins that spread hot keys.
+
+A dimension is broadcast only after counting that it holds at most ``max_rows`` rows. Beyond that bound both
+sides are shuffled in one pass: rows of keys that hold a large share of the facts, and rows without a key,
+are spread over many partitions, and only the hot keys' dimension rows are repeated to meet them.
 """
 
 from __future__ import annotations
@@ -17,25 +14,9 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-_CHECKED: dict[tuple, bool] = {}
-
-
-def _check_key(df: DataFrame, max_rows: int) -> tuple | None:
-    """Key of a file-backed plan; other plans are always counted afresh."""
-    files = tuple(sorted(df.inputFiles()))
-    if not files:
-        return None
-    return (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files, max_rows)
-
-
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    key = _check_key(df, max_rows)
-    if key is not None and key in _CHECKED:
-        return _CHECKED[key]
-    answer = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _CHECKED[key] = answer
-    return answer
+    """Counted anew each time, because files behind a path can change."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -59,6 +40,10 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame
     )
 
 
+# A hot key's rows are spread over so many partitions.
+SPREAD = 64
+
+
 def left_join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
@@ -66,18 +51,19 @@ def left_join_dimension(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     share: float = HOT_KEY_SHARE,
 ) -> DataFrame:
-    """Left equi-join of facts to a dimension, safe when a few keys hold most facts.
+    """Left equi-join of facts to a dimension, safe when a few keys, or missing ones, hold most facts.
 
-    A small dimension is broadcast. Otherwise the facts of hot keys are joined to
-    a broadcast of just those keys' dimension rows, and only the remaining facts
-    are shuffled against the dimension, so no reducer receives a hot key.
+    A small dimension is broadcast. Otherwise the facts get a salt: 0 for ordinary keys, and one of ``SPREAD``
+    values for hot and null keys. The dimension rows of hot keys are repeated for every salt.
     """
     if has_at_most(dimension, max_broadcast_rows):
         return facts.join(F.broadcast(dimension), key, "left")
-    hot = F.broadcast(hot_keys(facts, key, share))
-    hot_dimension = dimension.join(hot, key, "left_semi")
-    if not has_at_most(hot_dimension, max_broadcast_rows):
-        return facts.join(dimension, key, "left")
-    hot_facts = facts.join(hot, key, "left_semi").join(F.broadcast(hot_dimension), key, "left")
-    cold_facts = facts.join(hot, key, "left_anti").join(dimension, key, "left")
-    return hot_facts.unionByName(cold_facts)
+    # At most 1 / share keys, so they always fit a broadcast.
+    hot = F.broadcast(hot_keys(facts, key, share).withColumn("_hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(*facts.columns), F.lit(SPREAD)).cast("int")
+    salted = facts.join(hot, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), spread).otherwise(0)
+    )
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    repeated = dimension.join(hot, key, "left").withColumn("_salt", F.explode(salts)).drop("_hot")
+    return salted.drop("_hot").join(repeated, [key, "_salt"], "left").drop("_salt")

@@ -37,9 +37,9 @@ _EDGE = T.DecimalType(38, 6)
 
 
 def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
-    """True when ``df`` is proven (by a bounded count) to hold at most the single-task bound."""
+    """True when ``df`` is proven (by counting) to hold at most the single-task bound."""
     bound = SINGLE_TASK_ROWS if limit is None else limit
-    return bound > 0 and df.limit(bound + 1).count() <= bound
+    return bound > 0 and df.count() <= bound
 
 
 def _scale_of(df: DataFrame, value: str) -> int:

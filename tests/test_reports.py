@@ -63,12 +63,11 @@ def test_fact_without_broadcasts_is_the_same(spark):
 
     t = load_shop_tables(spark, table_dir("odd"))
     broadcast = fact_from_rows(t.orders, t.customers, t.products)
-    # Both dimensions exceed a bound of 1000 rows, while their hot keys' rows do not:
-    # hot keys are joined by broadcast and the other orders by shuffle.
+    # Both dimensions exceed a bound of 1000 rows: one shuffle join each, with hot and null keys spread by a salt.
     split = fact_from_rows(t.orders, t.customers, t.products, max_broadcast_rows=1000)
     from test_plans import plan_of
 
-    assert "Union" in plan_of(split)
+    assert "Union" not in plan_of(split) and "_salt" in plan_of(split)
     assert rows_of_spark(split) == rows_of_spark(broadcast)
     plain = fact_from_rows(t.orders, t.customers, t.products, max_broadcast_rows=1)
     assert rows_of_spark(plain) == rows_of_spark(broadcast)
