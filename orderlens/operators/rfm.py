@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.operators.fact import completed
+from orderlens.operators.cleaning import is_completed
 from orderlens.session import materialize
 from orderlens.operators.ranking import collect_cuts, count_keys_below, exact_quantiles, fits_one_task, keys_at_ranks
 
@@ -39,23 +40,23 @@ def snapshot_date(fact: DataFrame) -> DataFrame:
 def rfm_metrics(fact: DataFrame) -> DataFrame:
     """(customer_id, recency, frequency, monetary) per non-null customer with a completed order.
 
-    monetary stays decimal here so that quartiles and bins are exact.
+    monetary stays decimal here so that quartiles and bins are exact. One pass over the orders: the latest order
+    date of any status is kept per customer, and the snapshot date is taken from those.
     """
-    per_customer = (
-        completed(fact)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.max("order_date").alias("_last"),
-            F.count_distinct("order_id").alias("frequency"),
-            F.coalesce(F.sum("net_sales"), F.lit(0).cast(T.DecimalType(28, 2))).alias("monetary"),
+    done = is_completed()
+    per_customer = materialize(
+        fact.groupBy("customer_id").agg(
+            F.max("order_date").alias("order_date"),
+            F.count(F.when(done, 1)).alias("_completed"),
+            F.max(F.when(done, F.col("order_date"))).alias("_last"),
+            F.count_distinct(F.when(done, F.col("order_id"))).alias("frequency"),
+            F.coalesce(F.sum(F.when(done, F.col("net_sales"))), F.lit(0).cast(T.DecimalType(28, 2))).alias("monetary"),
         )
     )
-    return per_customer.crossJoin(F.broadcast(snapshot_date(fact))).select(
-        "customer_id",
-        F.datediff("snapshot_date", "_last").alias("recency"),
-        "frequency",
-        "monetary",
+    return (
+        per_customer.where(F.col("customer_id").isNotNull() & (F.col("_completed") > 0))
+        .crossJoin(F.broadcast(snapshot_date(per_customer)))
+        .select("customer_id", F.datediff("snapshot_date", "_last").alias("recency"), "frequency", "monetary")
     )
 
 
