@@ -94,7 +94,7 @@ def log_probabilities(flat: np.ndarray, context: np.ndarray, target: np.ndarray)
     """Each word's log-probability given its neighbours: its class, then the word within the class."""
     w = split_weights(flat)
     kind, member = np.divmod(target.astype(np.intp), PER_CLASS)
-    order = np.argsort(kind, kind="stable")
+    order = np.argsort(kind.astype(np.uint8), kind="stable")
     kind, member, hidden = kind[order], member[order], _hidden(w, context[order])
     found = np.take_along_axis(_log_softmax(hidden @ w["class_weights"] + w["class_bias"]), kind[:, None], 1)[:, 0]
     edges = np.searchsorted(kind, np.arange(CLASSES + 1))
@@ -113,7 +113,7 @@ def train_step(flat: np.ndarray, squares: np.ndarray, context: np.ndarray, targe
     w, gradient = split_weights(flat), np.zeros_like(flat)
     g = split_weights(gradient)
     kind, member = np.divmod(target.astype(np.intp), PER_CLASS)
-    order = np.argsort(kind, kind="stable")
+    order = np.argsort(kind.astype(np.uint8), kind="stable")
     kind, member, context = kind[order], member[order], context[order]
     n, hidden = len(target), _hidden(w, context)
     error = np.exp(_log_softmax(hidden @ w["class_weights"] + w["class_bias"]))
