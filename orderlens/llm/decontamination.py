@@ -61,8 +61,8 @@ def winnowed(words: Column, shortest: int) -> Column:
     k = (shortest + 1) // 2
     w = shortest - k + 1
 
-    # Place and hash share one number, the hash in its upper bits: the smallest number then names the first
-    # smallest hash.
+    # Place and hash share one number, the hash in its upper 34 bits: the smallest number then names the first
+    # smallest hash. Texts that share a hash by chance are told apart when the hit is extended.
     place = F.lit((1 << PLACE_BITS) - 1)
 
     def keep(words: Column) -> Column:
@@ -77,7 +77,7 @@ def winnowed(words: Column, shortest: int) -> Column:
 
     def located(number: Column) -> Column:
         at = number.bitwiseAND(place).cast("int")
-        return F.struct(at.alias("position"), F.xxhash64(F.slice(words, at + 1, k)).alias("hash"))
+        return F.struct(at.alias("position"), number.bitwiseAND(F.bitwise_not(place)).alias("hash"))
 
     return F.when(F.size(words) >= shortest, F.transform(keep(words), located))
 
