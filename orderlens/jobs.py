@@ -18,7 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.cleaning import clean_sales as _clean_sales
 from orderlens.operators.fact import fact_from_rows
-from orderlens.plans import approx, baskets, batch, breakdowns, customers, feeds, models, quality, reports, segments, trends
+from orderlens.plans import (
+    approx,
+    baskets,
+    batch,
+    breakdowns,
+    customers,
+    feeds,
+    histories,
+    inputs,
+    models,
+    quality,
+    reports,
+    segments,
+    trends,
+    winback,
+)
 from orderlens.session import fresh_work_dir
 from orderlens.sources import synthetic
 from orderlens.sources.csv_files import write_and_read_back, write_parquet_table
@@ -441,7 +456,6 @@ def feed_quarantine_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.feed_quarantine_reasons(read_feed_lines(spark, base_dir))
 
 
-
 def product_pair_copurchase(spark: SparkSession, base_dir: str, min_customers: int = 20) -> DataFrame:
     """Pairs of products bought by at least min_customers of the same customers."""
     return baskets.product_pair_copurchase(load_orders(spark, base_dir), min_customers)
@@ -464,3 +478,44 @@ def customer_churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_shop_tables(spark, base_dir)
     fact = fact_from_rows(t.orders, t.customers, t.products)
     return segments.customer_churn_risk(fact, customers.days_between_orders(_clean_sales(t.orders)))
+
+
+# Order history, input profiles and win-back.
+
+
+def order_versions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every order's history as dated versions, written as a table."""
+    target = os.path.join(out_dir or fresh_work_dir(spark, "history"), "order_versions")
+    write_parquet_table(histories.order_versions(read_order_rows(spark, base_dir)), target)
+    return spark.read.parquet(target)
+
+
+def monthly_revenue_development(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each month's completed revenue grew as late orders landed."""
+    return histories.monthly_revenue_development(read_order_rows(spark, base_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each month's revenue change by new products, dropped products, units sold and price paid."""
+    return histories.revenue_change_drivers(load_orders(spark, base_dir))
+
+
+def input_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fill, distinct values, range and commonest text of every column of the three inputs."""
+    t = load_shop_tables(spark, base_dir)
+    return inputs.input_profile({"order_rows": t.orders, "shop_customers": t.customers, "shop_products": t.products})
+
+
+def customer_master(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One trusted row per customer; rows of customers with conflicts are written beside it for review."""
+    return inputs.write_customer_master(read_customers(spark, base_dir), out_dir or fresh_work_dir(spark, "customers"))
+
+
+def acquisition_source_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend and repeat buying in the 90 days from the first purchase, per source of that purchase."""
+    return winback.acquisition_source_value(load_orders(spark, base_dir))
+
+
+def customer_reactivation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers at risk in one month who buy again in the next three, per segment."""
+    return winback.customer_reactivation(load_fact(spark, base_dir))

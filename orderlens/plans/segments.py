@@ -100,7 +100,7 @@ metrics AS (
     FROM done WHERE customer_id IS NOT NULL GROUP BY customer_id
 )"""
 
-_SCORED = (
+SCORED_CTES = (
     _METRICS
     + """,
 qs AS (
@@ -129,14 +129,14 @@ segments AS (
 )
 
 CUSTOMER_SEGMENTS_SQL = q.with_fact_ctes(
-    _SCORED,
+    SCORED_CTES,
     "SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score, rfm_score, segment FROM segments",
 )
 
-SEGMENT_COUNTS_SQL = q.with_fact_ctes(_SCORED, "SELECT segment, count(*) AS count FROM segments GROUP BY segment")
+SEGMENT_COUNTS_SQL = q.with_fact_ctes(SCORED_CTES, "SELECT segment, count(*) AS count FROM segments GROUP BY segment")
 
 SEGMENT_REVENUE_SQL = q.with_fact_ctes(
-    _SCORED,
+    SCORED_CTES,
     f"""SELECT segment, count(*) AS customers,
        {q.money('sum(CAST(monetary AS DECIMAL(28,2)))')} AS revenue,
        {q.mean_round('CAST(monetary AS DECIMAL(28,2))')} AS avg_monetary,
@@ -145,7 +145,7 @@ FROM segments GROUP BY segment""",
 )
 
 SEGMENT_BY_COUNTRY_SQL = q.with_fact_ctes(
-    _SCORED,
+    SCORED_CTES,
     """SELECT c.country, s.segment, count(*) AS customers
 FROM segments s LEFT JOIN shop_customers c ON s.customer_id = c.customer_id
 GROUP BY c.country, s.segment""",
@@ -209,9 +209,9 @@ RFM_SEGMENT_MIGRATION_SQL = q.with_fact_ctes(
     "cut AS (SELECT max(order_date) - 90 AS c FROM order_rows),\n"
     "fact_b AS (SELECT * FROM fact WHERE order_date <= (SELECT c FROM cut)),\n"
     "done_b AS (SELECT * FROM fact_b WHERE order_status = 'Completed'),"
-    + _renamed(_SCORED, _STAGES, "_b")
+    + _renamed(SCORED_CTES, _STAGES, "_b")
     + ","
-    + _SCORED,
+    + SCORED_CTES,
     """SELECT coalesce(b.segment, 'None') AS before_segment, coalesce(a.segment, 'None') AS after_segment,
        count(*) AS customers
 FROM segments_b b FULL OUTER JOIN segments a ON a.customer_id = b.customer_id
@@ -235,7 +235,7 @@ def customer_churn_risk(fact: DataFrame, gaps: DataFrame, factor: int = 2) -> Da
 
 
 CUSTOMER_CHURN_RISK_SQL = q.with_fact_ctes(
-    _SCORED
+    SCORED_CTES
     + """,
 days AS (
     SELECT DISTINCT customer_id, order_date FROM orders
