@@ -359,6 +359,17 @@ def report_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     return batch.report_run(load_shop_tables(spark, base_dir), out_dir or fresh_work_dir(spark, "report-run"))
 
 
+def report_run_from_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The standard reports from ``sales.csv``, ``customers.csv`` and ``products.csv`` (files or folders of files).
+
+    Writes the full reports and returns their keys and headline figures.
+    """
+    target = out_dir or fresh_work_dir(spark, "report-run")
+    sales, customer_file, product_file = (os.path.join(csv_dir, f"{n}.csv") for n in ("sales", "customers", "products"))
+    batch.report_run(batch.load_shop_csv(spark, sales, customer_file, product_file), target)
+    return batch.report_figures(spark, target)
+
+
 def ingest_sales_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid typed rows of the CSV drops; quarantine and per-file counts are written beside them."""
     parse = feeds.ingest_sales_csv(read_feed_lines(spark, base_dir))
@@ -378,6 +389,12 @@ def merge_feed_orders(spark: SparkSession, base_dir: str, out_dir: str | None =
     )
 
 
+def feed_report_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the drops, refresh the eight standard reports, and return the figures that changed."""
+    target = out_dir or fresh_work_dir(spark, "refresh")
+    return feeds.feed_report_changes(load_shop_tables(spark, base_dir), read_feed_lines(spark, base_dir), target)
+
+
 def generate_sales_rows(
     spark: SparkSession, base_dir: str, n: int | None = None, seed: int = 42, out_dir: str | None = None
 ) -> DataFrame:
@@ -438,12 +455,12 @@ def rfm_kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeat_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that each customer buys again within the horizon, from the full history."""
-    return models.repeat_purchase_model(load_orders(spark, base_dir))
+    return models.repeat_purchase_model(load_orders(spark, base_dir), read_customers(spark, base_dir))
 
 
 def customer_value_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted completed spend over the next horizon for every customer with a completed order."""
-    return models.customer_value_regression(load_orders(spark, base_dir))
+    """Predicted completed spend over the next horizon for every customer."""
+    return models.customer_value_regression(load_orders(spark, base_dir), read_customers(spark, base_dir))
 
 
 def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:

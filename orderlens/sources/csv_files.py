@@ -14,42 +14,60 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.sources.tables import MissingColumnsError
 
 # A null marker that never occurs in text: unquoted blank fields are null, while a
 # quoted empty field ("") stays an empty string.
 _NO_NULL_TEXT = "\u0001"
 
 
-def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV with a declared schema; blanks are null, a malformed value fails the read."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
+# Inner quotes are doubled, and quoted text may hold line breaks.
+_QUOTING = {"escape": '"', "multiLine": True}
+
+
+def read_headed_csv(spark: SparkSession, path: str, schema: T.StructType, line_order: str | None = None) -> DataFrame:
+    """Read headed CSV files, finding the declared columns by header name, in any order.
+
+    An unquoted empty field is null. A missing column or a malformed value fails the read. ``line_order`` names an
+    added column that sorts rows as they stand: by file name, then by line.
+    """
+    reader = spark.read.option("header", True).options(**_QUOTING)
+    declared = {field.name: field for field in schema.fields}
+    header = reader.csv(path).columns
+    missing = [name for name in declared if name not in header]
+    if missing:
+        raise MissingColumnsError(f"{path} lacks required columns: {', '.join(missing)}")
+    rows = (
+        reader.schema(T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in header]))
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", _NO_NULL_TEXT)
         .csv(path)
     )
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    return rows.select(*declared, *([place.alias(line_order)] if line_order else []))
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as Hadoop's own."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
 def publish_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Move a fully written staging folder to a target path that does not exist yet."""
-    fs, target_path = _fs(spark, target)
-    _, staged_path = _fs(spark, staged)
+    fs, target_path = file_system(spark, target)
+    _, staged_path = file_system(spark, staged)
     parent = target_path.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
@@ -65,7 +83,7 @@ def staging_path(target: str) -> str:
 
 
 def _drop_own_staging(spark: SparkSession, staged: str) -> None:
-    fs, hpath = _fs(spark, staged)
+    fs, hpath = file_system(spark, staged)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
@@ -109,6 +127,7 @@ def write_headed_csv(df: DataFrame, path: str, single_file: bool = False) -> Non
             "dateFormat": "yyyy-MM-dd",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
+            "escape": _QUOTING["escape"],
         },
     )
 
@@ -124,7 +143,7 @@ def write_and_read_back(df: DataFrame, path: str, single_file: bool = False) ->
     return (
         df.sparkSession.read.schema(df.schema)
         .option("header", True)
-        .option("multiLine", True)
+        .options(**_QUOTING)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", _NO_NULL_TEXT)
         .csv(path)

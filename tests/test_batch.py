@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from support import rows_of_spark, table_dir
-from orderlens import jobs
+from orderlens import jobs, schemas
 from orderlens.operators.fact import fact_from_rows
 from orderlens.plans import batch
-from orderlens.sources.csv_files import read_headed_csv
-from orderlens.sources.tables import load_shop_tables
+from orderlens.sources.csv_files import read_headed_csv, write_headed_csv
+from orderlens.sources.tables import MissingColumnsError, load_shop_tables
 
 
 def _read_back(spark, path, like):
@@ -67,3 +69,22 @@ def test_run_summaries_match_sql(spark):
     assert_same_rows(
         jobs.sql_report_batch(spark, base, tempfile.mkdtemp(prefix="sql-")), con, batch.SQL_REPORT_BATCH_SQL
     )
+
+
+def test_reports_from_csv_equal_those_from_tables(spark, tmp_path):
+    base, folder = table_dir("odd"), str(tmp_path)
+    tables = load_shop_tables(spark, base)
+    arrived = tables.orders.repartitionByRange(3, "ingest_seq").sortWithinPartitions("ingest_seq")
+    # Columns in another order than declared, to be found by name.
+    write_headed_csv(arrived.select(*reversed(schemas.ORDER_COLUMNS)), f"{folder}/sales.csv")
+    write_headed_csv(tables.customers, f"{folder}/customers.csv")
+    write_headed_csv(tables.products, f"{folder}/products.csv")
+    got = jobs.report_run_from_csv(spark, folder, f"{folder}/from_csv")
+    batch.report_run(tables, f"{folder}/from_tables")
+    assert rows_of_spark(got) == rows_of_spark(batch.report_figures(spark, f"{folder}/from_tables"))
+
+
+def test_a_missing_column_fails_the_read(spark, tmp_path):
+    write_headed_csv(spark.createDataFrame([(1,)], "customer_id long"), str(tmp_path / "customers.csv"))
+    with pytest.raises(MissingColumnsError):
+        read_headed_csv(spark, str(tmp_path / "customers.csv"), schemas.CUSTOMERS)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from support import table_dir
 from orderlens import jobs
 from orderlens.operators import rfm
 from orderlens.plans import models
+from orderlens.sources.tables import load_shop_tables
 
 
 def test_kmeans_is_converged(spark):
@@ -37,6 +39,18 @@ def test_repeat_model_beats_chance_on_held_out_customers(spark):
     assert row[3] == scores.select("customer_id").distinct().count()
 
 
+def _known_customers(spark, base):
+    t = load_shop_tables(spark, base)
+    ids = t.customers.select("customer_id").union(t.orders.select("customer_id")).where("customer_id IS NOT NULL")
+    return sorted(r[0] for r in ids.distinct().collect())
+
+
+@pytest.mark.parametrize("job", [jobs.repeat_purchase_model, jobs.customer_value_regression])
+def test_every_known_customer_is_scored_once(spark, job):
+    base = table_dir("odd")
+    assert sorted(r["customer_id"] for r in job(spark, base).collect()) == _known_customers(spark, base)
+
+
 def test_value_model_beats_the_mean_on_held_out_customers(spark):
     scores = jobs.customer_value_regression(spark, table_dir("sf0.01"))
     row = scores.agg(F.max("holdout_rmse"), F.max("baseline_rmse"), F.min("predicted_spend_90d")).collect()[0]
