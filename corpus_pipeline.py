@@ -28,10 +28,19 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs, "doc_id", "text", shingle_words=4, max_distance=4)
-    kept = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(COLUMNS)
+    """Keep one row of each group of near copies: the one with the smallest id, a null id coming last.
+
+    Different texts stay apart even if they share an id or have none.
+    """
+    path = fresh_work_dir(spark, "numbered")
+    # Written once, so that every later read sees the same row numbers.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = simhash.near_duplicate_groups(numbered, "_row", "text", shingle_words=4, max_distance=4)
+    members = groups.withColumnRenamed("id", "_row").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

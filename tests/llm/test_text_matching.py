@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderlens.llm import decontamination, quality, simhash, toxicity
 
 WORDS = [a + b for a in "bcdfgklm" for b in ("a", "e", "i", "o", "un", "ar", "É")]
@@ -43,6 +44,16 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert simhash.near_duplicate_groups(df.limit(0), "doc_id", "text").count() == 0
 
 
+def test_rows_without_or_with_shared_ids_stay_unless_copied(spark):
+    rng = random.Random(11)
+    a, b, c, d, e = (prose(rng, 60) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (3, e), (2, e), (None, e)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    found = sorted(((r["doc_id"], r["text"]) for r in kept), key=str)
+    assert found == sorted([(None, a), (None, b), (1, c), (1, d), (2, e)], key=str)
+
+
 def words_of(text: str | None) -> list[str]:
     lowered = "".join(c.lower() if c.isascii() else c for c in text or "")
     return "".join(c if c.isdigit() and c.isascii() or "a" <= c <= "z" or ord(c) > 127 else " " for c in lowered).split(" ")
