@@ -4,7 +4,8 @@ Pages of one host come from the same templates. Each page's token stream is redu
 tree of tags and text slots in which neighbouring elements with the same tag become one repeated group.
 The wrappers of a host are then aligned one after another: what only some of them hold becomes
 optional. No alternatives are kept, so a wrapper is a regular expression without unions. The host's
-wrapper decides which text slots carry the article, and each page is read through those slots.
+wrapper decides which text slots can carry an article, and each page is read through those of them that
+lie in its own article or main element, if it has one.
 """
 
 from __future__ import annotations
@@ -145,11 +146,23 @@ def align(a: dict, b: dict) -> dict:
     return merged
 
 
+def inner_path(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path from its outermost article element on, or else from its outermost main element, or else all of it."""
+    for container in ("article", "main"):
+        if container in path:
+            return path[path.index(container) :]
+    return path
+
+
+def named_furniture(path: tuple[str, ...]) -> bool:
+    return any(label.endswith(".furniture") for label in path)
+
+
 def article_slots(wrapper: dict) -> list[str]:
-    """Paths of the text slots that carry the article.
+    """Paths of the text slots that can carry the article.
 
-    Slots under menus, headers, footers, side bars, notices, adverts, forms and comments never do. Where
-    the wrapper has an article or main element, only slots inside it do.
+    Slots under menus, headers, footers, side bars, notices, adverts, forms and comments never do. An element that
+    only its name makes furniture may still hold the article or main element; ``page_slots`` decides about those.
     """
     slots: list[tuple[str, ...]] = []
 
@@ -157,24 +170,49 @@ def article_slots(wrapper: dict) -> list[str]:
         for label, children in node.items():
             if label == "#":
                 slots.append(path)
-            elif label not in MARKS and label not in NOT_ARTICLE and not label.endswith(".furniture"):
+            elif label not in MARKS and label not in NOT_ARTICLE:
                 walk(children, (*path, label))
 
     walk(wrapper, ())
-    for container in ("article", "main"):
-        if any(container in path for path in slots):
-            slots = [path for path in slots if container in path]
-            break
-    return sorted("/".join(path) for path in slots)
+    return sorted("/".join(path) for path in slots if not named_furniture(inner_path(path)))
+
+
+def page_slots(runs: list[tuple[tuple[str, ...], str, bool]], slots: frozenset[str]) -> set[tuple[str, ...]]:
+    """The slots that carry the article of one page: those in its article element, or else in its main element, or else all.
+
+    Article and main elements inside an element named like furniture count only if the page has no other article
+    element with text, and they hold more text than the rest: a page's frame may be named after its side bar, but
+    lists of related articles are named so too.
+    """
+    plain: dict[tuple[str, ...], int] = {}
+    framed: dict[tuple[str, ...], int] = {}
+    for path, text, _ in runs:
+        if not text.isspace() and "/".join(path) in slots:
+            sizes = framed if named_furniture(path) else plain
+            sizes[path] = sizes.get(path, 0) + len(text)
+
+    def narrowed(sizes: dict[tuple[str, ...], int]) -> dict[tuple[str, ...], int]:
+        for container in ("article", "main"):
+            inside = {path: n for path, n in sizes.items() if container in path}
+            if inside:
+                return inside
+        return sizes
+
+    plain, framed = narrowed(plain), narrowed(framed)
+    if sum(framed.values()) > sum(plain.values()) and not any("article" in path for path in plain):
+        return set(framed)
+    return set(plain)
 
 
 def extract(page: str | None, slots: frozenset[str]) -> str:
-    """The page's blocks of text in the given slots, one per line."""
+    """The page's blocks of text in those of the given slots that carry its article, one per line."""
     blocks: list[list[str]] = []
     fresh = True
-    for path, text, new_block in text_runs(page or ""):
+    runs = list(text_runs(page or ""))
+    chosen = page_slots(runs, slots)
+    for path, text, new_block in runs:
         fresh = fresh or new_block
-        if "/".join(path) in slots:
+        if path in chosen:
             if fresh or not blocks:
                 blocks.append([])
                 fresh = False

@@ -70,6 +70,23 @@ def test_main_text_of_pages(spark):
     assert html_wrappers.extract_main_text(df.limit(0), "url", "html").count() == 0
 
 
+def test_each_page_has_its_own_article_container(spark):
+    story = "A long story that fills the page."
+    teasers = '<div class="related"><article>Other</article></div>'
+    bodies = [
+        f"<article>{story}</article><div>aside</div>",
+        f"<main>{story}</main><div>aside</div>",
+        f"<div>{story}</div>",
+        f'<div class="content has-sidebar"><article>{story}</article><div class="sidebar">links</div></div><p>aside</p>',
+        f"<article>{story}</article>{teasers * 20}",
+        f"<main>{story}</main>{teasers}",
+    ]
+    rows = [(i, url, f"<body>{b}</body>") for url in ("http://h.example/a", None) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = html_wrappers.extract_main_text(df, "url", "html").collect()
+    assert {(r["page_id"], r["url"]): r["text"] for r in found} == {(i, url): story for i, url, _ in rows}
+
+
 def test_aligned_wrappers_mark_optional_and_repeated_groups():
     one = html_wrappers.page_wrapper("<div><p>a<p>b</div>")
     two = html_wrappers.page_wrapper("<div><p>a</p></div><h2>c</h2>")
