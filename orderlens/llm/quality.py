@@ -1,8 +1,8 @@
 """Quality rules: base text measures, and line frequency across the documents of a host.
 
 A line that many different documents of one host share is page furniture. Such lines are removed,
-and a document that consisted mostly of them is rejected. Copies and near copies of one text are
-counted as one document, so a text is never rejected only because it was copied.
+and a document that consisted mostly of them is rejected. Documents of one near-duplicate group are
+counted as one, so a text is never rejected only because it was copied.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.components import connected_components
+from orderlens.llm.simhash import fingerprint, near_links
 from orderlens.operators.joins import broadcast_if_small
 from orderlens.session import materialize
 
@@ -89,14 +91,13 @@ def text_measures(text: str | None) -> dict:
             code = xxhash.xxh64_intdigest(b" ".join(own)) >> 1
             lines[code] = lines.get(code, 0) + len(own)
     joined = b"".join(words)
-    n_repeat, key = repeated_windows(words)
     return {
         "n_words": len(words),
         "word_chars": len(joined.decode("utf-8", "surrogatepass")),
         "n_symbols": len(data.translate(None, NOT_SYMBOLS)),
         "n_dup_lines": duplicates,
-        "n_repeat_words": n_repeat,
-        "copy_key": key,
+        "n_repeat_words": repeated_windows(words)[0],
+        "fingerprint": fingerprint(text),
         "lines": list(lines),
         "line_words": list(lines.values()),
     }
@@ -104,7 +105,7 @@ def text_measures(text: str | None) -> dict:
 
 MEASURES = (
     "id {id}, host {host}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "copy_key long, lines array<long>, line_words array<long>"
+    "fingerprint long, lines array<long>, line_words array<long>"
 )
 
 
@@ -119,12 +120,26 @@ def measure_texts(df: DataFrame, id_column: str, host: str, text: str) -> DataFr
     return rows.mapInPandas(measured, MEASURES.format(**kinds))
 
 
+def near_copies(measures: DataFrame) -> DataFrame:
+    """(fingerprint, group) of every fingerprint that has near copies, grouped as the near-duplicate operator does."""
+    stars = connected_components(near_links(materialize(measures.select("fingerprint").distinct())))
+    return stars.select(F.col("node").alias("fingerprint"), F.col("root").alias("group"))
+
+
+def with_group(df: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each fingerprint's group; one without near copies is its own."""
+    return df.join(broadcast_if_small(groups), "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
+
+
 def frequent_lines(measures: DataFrame, limits: QualityLimits) -> DataFrame:
     """(host, line) of every line above the limits. Documents without a host form one host."""
-    lines = measures.select("host", "copy_key", F.explode("lines").alias("line"))
-    counts = lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    used = measures.select("host", "fingerprint", F.explode("lines").alias("line")).distinct()
+    groups = near_copies(measures)
+    lines = with_group(used, groups).select("host", "group", "line").distinct()
+    counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
     counts = counts.where(F.col("documents") > limits.line_documents)
-    hosts = measures.groupBy("host").agg(F.approx_count_distinct("copy_key", 0.01).alias("host_documents"))
+    documents = with_group(measures.select("host", "fingerprint").distinct(), groups)
+    hosts = documents.groupBy("host").agg(F.approx_count_distinct("group", 0.01).alias("host_documents"))
     hosts = broadcast_if_small(materialize(hosts.withColumnRenamed("host", "own")))
     return (
         counts.join(hosts, F.col("host").eqNullSafe(F.col("own")))

@@ -123,6 +123,15 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert len(cleaned) == 90 and cleaned[100] == text and "sport" not in cleaned[0]
 
 
+def test_texts_that_share_a_long_line_count_one_by_one(spark):
+    rng = random.Random(12)
+    notice = prose(rng, 80)
+    rows = [(i, "h", notice + "\n" + prose(rng, 12)) for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    judged = quality.judge_documents(df, "doc_id", "source", "text").collect()
+    assert len(judged) == 100 and not any(r["kept"] for r in judged)
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
