@@ -1,8 +1,9 @@
 """Masked pseudo-likelihood of documents under a bidirectional window network.
 
 A small network predicts every word from the two words on either side. A document's score is the sum of the
-log-probabilities of its words, each given its neighbours. All documents take part in the vocabulary's counts
-and in training: each task trains on its own documents, and the tasks' weights are averaged after every round.
+log-probabilities of its words, each given its neighbours. Every word of every document takes
+part in the vocabulary's counts and in training: each task trains on its own documents, and the tasks' weights are
+averaged after every round.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ OFFSETS = (-2, -1, 1, 2)
 PAD = VOCABULARY
 HIDDEN = 24
 BATCH = 2048
-# Every document trains on one in this many of its words, starting at a different word in each round.
-STRIDE = 6
 ROUNDS = 3
 # Sums of weights meet in so many groups before they reach the driver.
 GROUPS = 16
@@ -70,12 +69,12 @@ def tokenize(text: str | None, frequent: dict[bytes, int]) -> np.ndarray:
     return np.array([i if i >= 0 else FREQUENT + zlib.crc32(w[-3:]) % rare for i, w in zip(ids, words)], dtype=np.uint16)
 
 
-def contexts(tokens: np.ndarray, picked: slice = slice(None)) -> np.ndarray:
-    """The neighbours of the picked words; beyond the text's ends there is padding."""
+def contexts(tokens: np.ndarray) -> np.ndarray:
+    """The neighbours of every word; beyond the text's ends there is padding."""
     reach = max(OFFSETS)
     padded = np.full(len(tokens) + 2 * reach, PAD, dtype=np.uint16)
     padded[reach : reach + len(tokens)] = tokens
-    return np.stack([padded[reach + o : reach + o + len(tokens)][picked] for o in OFFSETS], axis=1)
+    return np.stack([padded[reach + o : reach + o + len(tokens)] for o in OFFSETS], axis=1)
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -174,10 +173,9 @@ def train(tokens: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
             for batch in batches:
                 for packed in batch["tokens"]:
                     ids = np.frombuffer(packed, dtype=np.uint16)
-                    picked = slice((len(ids) + number * 2) % STRIDE, None, STRIDE)
-                    if len(ids[picked]):
-                        held.append((contexts(ids, picked), ids[picked]))
-                        waiting += len(held[-1][1])
+                    if len(ids):
+                        held.append((contexts(ids), ids))
+                        waiting += len(ids)
                     if waiting >= BATCH:
                         step()
                         seen, waiting, held = seen + waiting, 0, []

@@ -165,3 +165,10 @@ def test_ordered_text_scores_above_shuffled_text(spark):
     assert got[0]["mean_log_likelihood"] > got[1000]["mean_log_likelihood"] + 1
     assert got[1001]["mean_log_likelihood"] is None and got[1002]["log_likelihood"] == 0
     assert lm_scoring.pseudo_likelihood(df.limit(0), "id", "text").count() == 0
+
+
+def test_every_word_is_trained_on(spark):
+    rows = [(i, "alone" if i % 2 else "word | " * 20) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, text string").coalesce(1)
+    got = {r["id"]: r["mean_log_likelihood"] for r in lm_scoring.pseudo_likelihood(df, "id", "text", rounds=5).collect()}
+    assert got[0] > -1 and got[1] > -3
