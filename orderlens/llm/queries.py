@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (
-    chat_roles, decontamination, html_wrappers, lm_scoring, mixing, quality, sharding, simhash, token_files, toxicity,
+    chat_roles, collocations, decontamination, html_wrappers, languages, lm_scoring, mixing, quality, ranked_search, sharding, simhash,
+    token_files, toxicity,
 )
 from orderlens.session import fresh_work_dir
 
@@ -120,3 +121,25 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pseudo-log-likelihood under a network trained on all documents."""
     scored = lm_scoring.pseudo_likelihood(read(spark, folder, "documents"), "doc_id", "text")
     return scored.withColumnRenamed("id", "doc_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's main language. A fifth of the ids is never learned from, to measure accuracy."""
+    documents = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = languages.fit_languages(documents.where(~held_out), "text", "lang")
+    found = documents.select("doc_id", held_out.alias("held_out"), languages.identify_languages(F.col("text"), model).alias("f"))
+    return found.select("doc_id", "held_out", F.col("f.language").alias("lang_pred"), F.col("f.share").alias("score"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    found = collocations.collocations(read(spark, folder, "documents"), "lang", "text")
+    return found.withColumnRenamed("group", "lang").withColumn("rank", F.col("rank").cast("long"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = read(spark, folder, "benchmark").select("item_id", "text").distinct()
+    found = ranked_search.search(read(spark, folder, "documents"), "doc_id", "text", items, "item_id", "text")
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
