@@ -4,9 +4,9 @@ Each task counts phrases in a trie over word numbers: shallow nodes lead to hash
 container that grows too large bursts into one container for each next word. When the trie is full, whole subtrees leave
 it as sorted runs of (phrase, count), which the shuffle brings together by phrase and adds up.
 
-A phrase can only be frequent if all its parts are. So words are counted first, then pairs of frequent words, then
-longer phrases of frequent pairs. What is frequent is sent to the tasks as a bit table of fixed size: two phrases may
-share a bit, which costs time but never changes a count.
+A phrase can only be frequent if all its parts are. So words are counted first, then hashes of pairs of frequent words,
+and only phrases made of frequent pairs go through the trie. What is frequent is sent to the tasks as a bit table of
+fixed size. Phrases may share a hash or a bit, which costs time but never changes a count.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from orderlens.session import materialize
 TABLE_BITS = 23
 # A container with more endings bursts; a trie with more phrases sends subtrees out.
 BURST, FULL = 1 << 14, 1 << 20
-# Phrases in a sorted run, at least, unless the trie has no more.
-RUN = 1 << 15
+# Phrases in a sorted run, at least, unless the trie has no more; and pairs whose hashes are counted at once.
+RUN, PAIRS = 1 << 15, 1 << 22
 # Texts are split into words about so many bytes at a time.
 CHUNK_BYTES = 1 << 22
 
@@ -100,17 +100,18 @@ def word_hash(word: bytes, group: str) -> int:
     return zlib.crc32(word, zlib.crc32(group.encode("utf-8", "surrogatepass")))
 
 
-def slots(*hashes: np.ndarray) -> np.ndarray:
-    """The place in the bit table of a word, or of words in a row, from their hashes."""
+def joint_hash(*hashes: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of a word, or of words in a row, from their hashes. Its upper bits are the place in the bit table."""
     mixed = np.zeros(len(hashes[0]), dtype=np.uint64)
     for h in hashes:
         mixed = (mixed ^ h.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return (mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - TABLE_BITS)
+    return (mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.uint32)
 
 
-def in_table(table: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (table[places >> np.uint64(3)] >> (7 - (places & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places = hashes >> np.uint32(32 - TABLE_BITS)
+    return (table[places >> np.uint32(3)] >> (7 - (places & np.uint32(7))).astype(np.uint8) & 1).astype(bool)
 
 
 class _Words:
@@ -124,7 +125,7 @@ class _Words:
     def number(self, words: list[bytes]) -> np.ndarray:
         new = list(set(words).difference(self.numbers))
         hashes = [word_hash(w, self.group) for w in new]
-        for word, h, known in zip(new, hashes, in_table(self.frequent, slots(np.array(hashes, dtype=np.int64)))):
+        for word, h, known in zip(new, hashes, in_table(self.frequent, joint_hash(np.array(hashes, dtype=np.int64)))):
             self.numbers[word] = len(self.words) if known else 0
             if known:
                 self.words.append(word)
@@ -182,8 +183,44 @@ def count_words(texts: DataFrame) -> DataFrame:
     return _summed(texts.mapInPandas(counted, _COUNTS))
 
 
-def count_phrases(texts: DataFrame, lengths: range, frequent_words: np.ndarray, frequent_pairs: np.ndarray | None) -> DataFrame:
-    """(group, phrase, f) of the phrases of these lengths whose words, and pairs if given, may be frequent."""
+def frequent_pairs(texts: DataFrame, frequent_words: np.ndarray, least: int) -> np.ndarray:
+    """A bit table of the pairs of frequent words whose hash occurs often enough."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[str, _Words] = {}
+        held: list[np.ndarray] = []
+
+        def run() -> pd.DataFrame:
+            pairs, n = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return pd.DataFrame({"pair": pairs.view(np.int32), "f": n})
+
+        for batch in batches:
+            for group, rows in batch.groupby("group")["text"]:
+                words = known.setdefault(group, _Words(group, frequent_words))
+                for chunk in _chunks(rows):
+                    numbers = words.number(chunk)
+                    at = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
+                    hashes = np.array(words.hashes)
+                    held.append(joint_hash(hashes[numbers[at]], hashes[numbers[at + 1]]))
+                    if sum(map(len, held)) > PAIRS:
+                        yield run()
+        if held:
+            yield run()
+
+    counts = texts.mapInPandas(counted, "pair int, f long").groupBy("pair").agg(F.sum("f").alias("f"))
+    return _bit_table(counts.where(F.col("f") >= least).select(F.shiftrightunsigned("pair", 32 - TABLE_BITS).alias("place")))
+
+
+def _bit_table(places: DataFrame) -> np.ndarray:
+    """At most 2^TABLE_BITS places reach the driver."""
+    bits = np.zeros(1 << TABLE_BITS, dtype=bool)
+    bits[places.distinct().toPandas()["place"].to_numpy(dtype=np.int64)] = True
+    return np.packbits(bits)
+
+
+def count_phrases(texts: DataFrame, max_words: int, frequent_words: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """(group, phrase, f) of the phrases of two words and more whose words and pairs may be frequent."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, tuple[_Words, PhraseTrie]] = {}
@@ -200,10 +237,10 @@ def count_phrases(texts: DataFrame, lengths: range, frequent_words: np.ndarray,
 
         for batch in batches:
             for group, rows in batch.groupby("group")["text"]:
-                words, trie = known.setdefault(group, (_Words(group, frequent_words), PhraseTrie(lengths.stop - 2)))
+                words, trie = known.setdefault(group, (_Words(group, frequent_words), PhraseTrie(max_words - 1)))
                 for chunk in _chunks(rows):
                     numbers = words.number(chunk)
-                    for phrases in _windows(numbers, np.array(words.hashes), lengths, frequent_pairs):
+                    for phrases in _windows(numbers, np.array(words.hashes), max_words, pairs):
                         trie.add(phrases)
                     if len(trie) > FULL:
                         yield from runs(words, trie, FULL // 2)
@@ -213,37 +250,29 @@ def count_phrases(texts: DataFrame, lengths: range, frequent_words: np.ndarray,
     return _summed(texts.mapInPandas(counted, _COUNTS))
 
 
-def _windows(numbers: np.ndarray, hashes: np.ndarray, lengths: range, frequent_pairs: np.ndarray | None) -> Iterator[np.ndarray]:
+def _windows(numbers: np.ndarray, hashes: np.ndarray, max_words: int, pairs: np.ndarray) -> Iterator[np.ndarray]:
     """The phrases of each length, as rows of word numbers."""
     linked = (numbers[:-1] > 0) & (numbers[1:] > 0)
-    if frequent_pairs is not None:
-        at = np.flatnonzero(linked)
-        linked[at] = in_table(frequent_pairs, slots(hashes[numbers[at]], hashes[numbers[at + 1]]))
+    at = np.flatnonzero(linked)
+    linked[at] = in_table(pairs, joint_hash(hashes[numbers[at]], hashes[numbers[at + 1]]))
     starts = np.flatnonzero(linked)
-    for length in range(2, lengths.stop):
+    for length in range(2, max_words + 1):
         if length > 2:
             starts = starts[starts + length - 2 < len(linked)]
             starts = starts[linked[starts + length - 2]]
-        if length in lengths and len(starts):
+        if len(starts):
             yield numbers[starts[:, None] + np.arange(length)]
 
 
-def frequent_table(counts: DataFrame) -> np.ndarray:
-    """A bit table of the phrases: at most 2^TABLE_BITS places reach the driver."""
+def word_table(words: DataFrame) -> np.ndarray:
+    """A bit table of the words."""
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            hashes = [
-                [word_hash(w, group) for w in phrase.encode("utf-8", "surrogatepass").split(b" ")]
-                for group, phrase in zip(batch["group"], batch["phrase"])
-            ]
-            if hashes:
-                yield pd.DataFrame({"place": slots(*np.array(hashes).T).astype(np.int64)}).drop_duplicates()
-
-    places = counts.select("group", "phrase").mapInPandas(placed, "place long").distinct().toPandas()["place"]
-    bits = np.zeros(1 << TABLE_BITS, dtype=bool)
-    bits[places.to_numpy(dtype=np.int64)] = True
-    return np.packbits(bits)
+            hashes = [word_hash(w.encode("utf-8", "surrogatepass"), group) for group, w in zip(batch["group"], batch["phrase"])]
+            yield pd.DataFrame({"place": joint_hash(np.array(hashes, dtype=np.int64)) >> np.uint32(32 - TABLE_BITS)})
+
+    return _bit_table(words.select("group", "phrase").mapInPandas(placed, "place long"))
 
 
 def frequent_phrases(df: DataFrame, group: str, text: str, max_words: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -251,15 +280,10 @@ def frequent_phrases(df: DataFrame, group: str, text: str, max_words: int = 5, l
     texts = df.select(F.coalesce(F.col(group).cast("string"), F.lit("und")).alias("group"), F.col(text).alias("text")).where("text IS NOT NULL")
     words = materialize(count_words(texts))
     totals = words.groupBy("group").agg(F.sum("f").alias("n"))
-    enough = F.col("f") >= least
-    found = words.where(enough).withColumn("words", F.lit(1))
-    frequent_words, frequent_pairs = frequent_table(found), None
-    for lengths in (range(2, 3), range(3, max_words + 1)):
-        if lengths:
-            phrases = materialize(count_phrases(texts, lengths, frequent_words, frequent_pairs).where(enough))
-            frequent_pairs = frequent_table(phrases) if lengths.start == 2 else None
-            found = found.unionByName(phrases.withColumn("words", F.size(F.split("phrase", " "))))
-    return found, totals
+    frequent = words.where(F.col("f") >= least)
+    table = word_table(frequent)
+    phrases = count_phrases(texts, max_words, table, frequent_pairs(texts, table, least)).where(F.col("f") >= least)
+    return frequent.unionByName(phrases).withColumn("words", F.size(F.split("phrase", " "))), totals
 
 
 def _part(first: Column | int, length: Column | int) -> Column:
