@@ -28,8 +28,11 @@ from orderlens.plans import (
     histories,
     inputs,
     models,
+    purchases,
     quality,
+    refresh,
     reports,
+    revenue,
     segments,
     trends,
     winback,
@@ -536,3 +539,54 @@ def acquisition_source_value(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_reactivation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers at risk in one month who buy again in the next three, per segment."""
     return winback.customer_reactivation(load_fact(spark, base_dir))
+
+
+# Purchases over time, and revenue from other angles.
+
+
+def buying_sessions(spark: SparkSession, base_dir: str, gap_days: int = purchases.GAP_DAYS) -> DataFrame:
+    """Each customer's purchases a few days apart, joined into shopping trips."""
+    return purchases.buying_sessions(load_orders(spark, base_dir), gap_days)
+
+
+def time_to_second_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """After how many days new customers buy again, and the estimated share still waiting by then."""
+    return purchases.time_to_second_order(load_orders(spark, base_dir))
+
+
+def price_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order beside the price last charged for its product on an earlier day."""
+    return purchases.price_in_force(load_orders(spark, base_dir))
+
+
+def next_purchase_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which products customers buy after which others, over any number of steps."""
+    return purchases.next_purchase_patterns(load_orders(spark, base_dir))
+
+
+def revenue_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Completed revenue and orders for every combination of country, category and month, with all subtotals."""
+    t = load_shop_tables(spark, base_dir)
+    return revenue.revenue_cube(fact_from_rows(t.orders, t.customers, t.products), t.customers, t.products)
+
+
+def revenue_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's completed revenue, what was to be expected, and whether the day is unusual."""
+    return revenue.revenue_anomalies(load_orders(spark, base_dir))
+
+
+def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each month's reported revenue is off once later returns and corrections are taken in."""
+    return revenue.revenue_restatement(read_order_rows(spark, base_dir))
+
+
+def refreshed_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The figures of the standard reports after two drops: the landed orders, then those of the CSV drop lines.
+
+    Each drop only adds its own sums to the history under ``out_dir``. The reports there are replaced all at once.
+    """
+    t = load_shop_tables(spark, base_dir)
+    history = refresh.OrderHistory(spark, os.path.join(out_dir or fresh_work_dir(spark, "history"), "report_history"))
+    history.take_in(_clean_sales(t.orders), t.customers, t.products, "landed")
+    history.take_in(feeds.clean_feed_orders(read_feed_lines(spark, base_dir)), t.customers, t.products, "feed")
+    return batch.report_figures(spark, history.release_reports())

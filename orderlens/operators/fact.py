@@ -35,12 +35,18 @@ FACT_COLUMNS = schemas.ORDER_COLUMNS + [
 PROFIT = T.DecimalType(38, 2)
 
 
-def join_customers(orders: DataFrame, customers: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    return left_join_dimension(orders, customers.select(*CUSTOMER_ATTRIBUTES), "customer_id", max_broadcast_rows)
+def join_customers(
+    orders: DataFrame, customers: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, key_rows: DataFrame | None = None
+) -> DataFrame:
+    dimension = customers.select(*CUSTOMER_ATTRIBUTES)
+    return left_join_dimension(orders, dimension, "customer_id", max_broadcast_rows, key_rows=key_rows)
 
 
-def join_products(orders: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    return left_join_dimension(orders, products.select(*PRODUCT_ATTRIBUTES), "product_id", max_broadcast_rows)
+def join_products(
+    orders: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, key_rows: DataFrame | None = None
+) -> DataFrame:
+    dimension = products.select(*PRODUCT_ATTRIBUTES)
+    return left_join_dimension(orders, dimension, "product_id", max_broadcast_rows, key_rows=key_rows)
 
 
 def order_profit(fact: DataFrame) -> DataFrame:
@@ -49,15 +55,25 @@ def order_profit(fact: DataFrame) -> DataFrame:
     return fact.withColumn("profit", profit.cast(PROFIT))
 
 
-def build_fact(clean: DataFrame, customers: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join cleaned orders to both dimensions and add profit; 19 columns."""
-    joined = join_products(join_customers(clean, customers, max_broadcast_rows), products, max_broadcast_rows)
-    return order_profit(joined).select(*FACT_COLUMNS)
+def build_fact(
+    clean: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    key_rows: DataFrame | None = None,
+) -> DataFrame:
+    """Join cleaned orders to both dimensions and add profit; 19 columns.
+
+    ``key_rows`` are the rows that the orders were cleaned from, in which keys that hold many orders are looked for.
+    """
+    key_rows = clean if key_rows is None else key_rows
+    joined = join_customers(clean, customers, max_broadcast_rows, key_rows)
+    return order_profit(join_products(joined, products, max_broadcast_rows, key_rows)).select(*FACT_COLUMNS)
 
 
 def fact_from_rows(rows: DataFrame, customers: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Raw order rows to fact rows: clean, then join."""
-    return build_fact(clean_sales(rows), customers, products, max_broadcast_rows)
+    return build_fact(clean_sales(rows), customers, products, max_broadcast_rows, key_rows=rows)
 
 
 def completed(fact: DataFrame) -> DataFrame:

@@ -53,6 +53,12 @@ def rfm_metrics(fact: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.when(done, F.col("net_sales"))), F.lit(0).cast(T.DecimalType(28, 2))).alias("monetary"),
         )
     )
+    return metrics_of_customers(per_customer)
+
+
+def metrics_of_customers(per_customer: DataFrame) -> DataFrame:
+    """The metrics from one row per customer: ``order_date`` (its latest of any status), ``_completed`` (orders), ``_last``
+    (latest completed date), ``frequency`` and ``monetary``."""
     return (
         per_customer.where(F.col("customer_id").isNotNull() & (F.col("_completed") > 0))
         .crossJoin(F.broadcast(snapshot_date(per_customer)))

@@ -78,5 +78,23 @@ def test_hot_keys_are_bounded(spark):
     from orderlens.sources.tables import read_order_rows
 
     rows = read_order_rows(spark, table_dir("sf0.01"))
-    hot = {r[0] for r in hot_keys(rows, "customer_id", 0.05).collect()}
-    assert hot == {10001}
+    assert hot_keys(rows, "customer_id", 0.05) == [10001]
+    assert hot_keys(rows.limit(0), "customer_id") == []
+
+
+def test_large_dimensions_do_not_repeat_the_deduplication(spark):
+    from orderlens.operators.fact import fact_from_rows
+    from orderlens.sources.tables import load_shop_tables
+    from test_plans import plan_of
+
+    t = load_shop_tables(spark, table_dir("sf0.01"))
+    plan = plan_of(fact_from_rows(t.orders, t.customers, t.products, max_broadcast_rows=1))
+    scans = [line for line in plan.splitlines() if line.startswith("Location") and "order_rows" in line]
+    assert len(scans) == 1 and plan.count("Arguments: hashpartitioning(order_id#") == 1
+
+
+def test_broadcasts_are_bounded_by_bytes(spark):
+    from orderlens.operators.joins import fits_broadcast
+
+    names = spark.createDataFrame([(i, "x" * 1000) for i in range(100)], "id long, name string")
+    assert fits_broadcast(names, 100, 110_000) and not fits_broadcast(names, 100, 100_000) and not fits_broadcast(names, 99)
