@@ -20,6 +20,7 @@ from orderlens.operators.cleaning import clean_sales as _clean_sales
 from orderlens.operators.fact import fact_from_rows
 from orderlens.plans import (
     approx,
+    backfill,
     baskets,
     batch,
     breakdowns,
@@ -590,3 +591,8 @@ def refreshed_reports(spark: SparkSession, base_dir: str, out_dir: str | None =
     history.take_in(_clean_sales(t.orders), t.customers, t.products, "landed")
     history.take_in(feeds.clean_feed_orders(read_feed_lines(spark, base_dir)), t.customers, t.products, "feed")
     return batch.report_figures(spark, history.release_reports())
+
+
+def report_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The eight standard reports as they stood at the end of every past month, each written as headed CSV."""
+    return backfill.report_backfill(load_shop_tables(spark, base_dir), out_dir or fresh_work_dir(spark, "backfill"))
