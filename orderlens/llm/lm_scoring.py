@@ -1,14 +1,13 @@
 """Masked pseudo-likelihood of documents under a bidirectional window network.
 
-A small network predicts every word from the two words on either side. A document's score is the sum of the
-log-probabilities of its words, each given its neighbours. Every word of every document takes
-part in the vocabulary's counts and in training: each task trains on its own documents, and the tasks' weights are
-averaged after every round.
+A small network predicts every token from the two tokens on either side. A document's score is the sum of the
+log-probabilities of its tokens, each given its neighbours. Frequent words are tokens; all others are split into pieces
+learned from the words of all documents, so that each letter of every word counts. Every document takes part in training:
+each task trains on its own documents, and the tasks' weights are averaged after every round.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,18 +19,18 @@ from pyspark.sql import functions as F
 
 from orderlens.session import materialize
 
-CLASSES = 32
+CLASSES = 64
 PER_CLASS = 32
 VOCABULARY = CLASSES * PER_CLASS
-# Frequent words have tokens of their own; rarer ones share a token with words of the same ending.
-FREQUENT = 768
+# The vocabulary holds so many words, every single byte, and pieces of words of up to so many bytes.
+WORDS, LONGEST_PIECE = 1280, 5
 OFFSETS = (-2, -1, 1, 2)
 PAD = VOCABULARY
 HIDDEN = 24
-BATCH = 2048
+BATCH = 8192
 ROUNDS = 3
 # Sums of weights meet in so many groups before they reach the driver.
-GROUPS = 16
+GROUPS = 64
 
 SHAPES = {
     "context": (len(OFFSETS), VOCABULARY + 1, HIDDEN),
@@ -61,12 +60,31 @@ def new_weights(seed: int = 0) -> np.ndarray:
     return flat
 
 
-def tokenize(text: str | None, frequent: dict[bytes, int]) -> np.ndarray:
-    """Token ids of the text's words, which ASCII white space separates."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    rare = VOCABULARY - FREQUENT
-    ids = [frequent.get(w, -1) for w in words]
-    return np.array([i if i >= 0 else FREQUENT + zlib.crc32(w[-3:]) % rare for i, w in zip(ids, words)], dtype=np.uint16)
+class Tokenizer(dict):
+    """Packed token ids of words, found once for each. Words outside the vocabulary are cut into their longest pieces."""
+
+    def __init__(self, vocabulary: list[bytes]) -> None:
+        super().__init__()
+        self.words = {token[1:]: i for i, token in enumerate(vocabulary) if token[:1] == b"w"}
+        self.pieces = {token[1:]: i for i, token in enumerate(vocabulary) if token[:1] == b"p"}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = [self.words[word]] if word in self.words else []
+        at = 0 if not ids else len(word)
+        while at < len(word):
+            length = next(n for n in range(LONGEST_PIECE, 0, -1) if word[at : at + n] in self.pieces)
+            ids.append(self.pieces[word[at : at + length]])
+            at += min(length, len(word) - at)
+        self[word] = packed = np.array(ids, dtype=np.uint16).tobytes()
+        return packed
+
+    def tokenize(self, text: str | None) -> bytes:
+        """Packed ids of the text's words, which ASCII white space separates."""
+        return b"".join(map(self.__getitem__, words_of(text)))
+
+
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
 def contexts(tokens: np.ndarray) -> np.ndarray:
@@ -82,6 +100,15 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    # Small values need no shift against overflow.
+    if x.max() > 40 or x.min() < -40:
+        x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
+
+
 def _hidden(w: dict[str, np.ndarray], context: np.ndarray) -> np.ndarray:
     total = w["hidden_bias"] + w["context"][0].take(context[:, 0], axis=0)
     for i in range(1, len(OFFSETS)):
@@ -115,7 +142,7 @@ def train_step(flat: np.ndarray, squares: np.ndarray, context: np.ndarray, targe
     order = np.argsort(kind.astype(np.uint8), kind="stable")
     kind, member, context = kind[order], member[order], context[order]
     n, hidden = len(target), _hidden(w, context)
-    error = np.exp(_log_softmax(hidden @ w["class_weights"] + w["class_bias"]))
+    error = _softmax(hidden @ w["class_weights"] + w["class_bias"])
     error[np.arange(n), kind] -= 1
     g["class_weights"][...], g["class_bias"][...] = hidden.T @ error, error.sum(axis=0)
     back = error @ w["class_weights"].T
@@ -123,7 +150,7 @@ def train_step(flat: np.ndarray, squares: np.ndarray, context: np.ndarray, targe
     for c in range(CLASSES):
         rows = slice(edges[c], edges[c + 1])
         if edges[c] < edges[c + 1]:
-            error = np.exp(_log_softmax(hidden[rows] @ w["word_weights"][c] + w["word_bias"][c]))
+            error = _softmax(hidden[rows] @ w["word_weights"][c] + w["word_bias"][c])
             error[np.arange(len(error)), member[rows]] -= 1
             g["word_weights"][c], g["word_bias"][c] = hidden[rows].T @ error, error.sum(axis=0)
             back[rows] += error @ w["word_weights"][c].T
@@ -132,26 +159,51 @@ def train_step(flat: np.ndarray, squares: np.ndarray, context: np.ndarray, targe
     for i in range(len(OFFSETS)):
         # The errors of each neighbour token, summed in sorted order.
         by_token = np.argsort(context[:, i], kind="stable")
-        tokens, starts = np.unique(context[by_token, i], return_index=True)
-        g["context"][i][tokens] = np.add.reduceat(back[by_token], starts, axis=0)
+        tokens = context[by_token, i]
+        starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+        g["context"][i][tokens[starts]] = np.add.reduceat(back[by_token], starts, axis=0)
     gradient /= n
-    squares += gradient**2
-    flat -= rate * gradient / (np.sqrt(squares) + 1e-6)
+    step = gradient * gradient
+    squares += step
+    np.sqrt(squares, out=step)
+    step += 1e-6
+    np.divide(gradient, step, out=step)
+    step *= rate
+    flat -= step
 
 
-def frequent_words(df: DataFrame, text: str, n: int = FREQUENT) -> dict[bytes, int]:
-    """The n most frequent words of all documents, numbered from the most frequent."""
+def learn_vocabulary(df: DataFrame, text: str) -> list[bytes]:
+    """The most frequent words of all documents (marked w), and the pieces that save most in the others (marked p)."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             counts: Counter[bytes] = Counter()
             for text in batch["text"]:
-                counts.update((text or "").encode("utf-8", "surrogatepass").lower().split())
+                counts.update(words_of(text))
             yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
-    counts = df.select(F.col(text).alias("text")).mapInPandas(counted, "word binary, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n).collect()
-    return {bytes(r["word"]): i for i, r in enumerate(top)}
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[bytes] = Counter()
+        for batch in batches:
+            for word, n in zip(batch["word"], batch["n"]):
+                for length in range(2, LONGEST_PIECE + 1):
+                    for at in range(len(word) - length + 1):
+                        counts[word[at : at + length]] += n
+                if len(counts) > 1_000_000:
+                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                    counts.clear()
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+
+    schema = "word binary, n long"
+    counts = df.select(F.col(text).alias("text")).mapInPandas(counted, schema).groupBy("word").agg(F.sum("n").alias("n"))
+    counts = materialize(counts)
+    words = [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()]
+    # A word that occurs once tells nothing about how words are built.
+    others = counts.where(F.col("n") > 1).mapInPandas(cut, schema).groupBy("word").agg(F.sum("n").alias("n"))
+    saved = F.col("n") * (F.length("word") - 1)
+    pieces = others.orderBy(saved.desc(), "word").limit(VOCABULARY - WORDS - 256).collect()
+    single = [bytes([i]) for i in range(256)]
+    return [b"w" + w for w in words] + [b"p" + p for p in [*[bytes(r["word"]) for r in pieces], *single]]
 
 
 def train(tokens: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
@@ -185,16 +237,17 @@ def train(tokens: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
                 part = TaskContext.get().partitionId() % GROUPS
                 yield pd.DataFrame({"part": [part], "seen": [seen + waiting], "weights": [flat.tobytes()]})
 
-        def averaged(group: pd.DataFrame) -> pd.DataFrame:
-            total = np.zeros(len(start), dtype=np.float64)
-            for packed, seen in zip(group["weights"], group["seen"]):
-                total += np.frombuffer(packed, dtype=np.float32).astype(np.float64) * seen
-            seen = int(group["seen"].sum())
-            mean = (total / seen).astype(np.float32).tobytes()
-            return pd.DataFrame({"part": [group["part"].iloc[0]], "seen": [seen], "weights": [mean]})
+        def averaged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total, seen = np.zeros(len(start), dtype=np.float64), 0
+            for batch in batches:
+                for packed, n in zip(batch["weights"], batch["seen"]):
+                    total += np.frombuffer(packed, dtype=np.float32).astype(np.float64) * n
+                    seen += n
+            if seen:
+                yield pd.DataFrame({"part": [0], "seen": [seen], "weights": [(total / seen).astype(np.float32).tobytes()]})
 
         schema = "part int, seen long, weights binary"
-        sums = tokens.mapInPandas(trained, schema).groupBy("part").applyInPandas(averaged, schema).collect()
+        sums = tokens.mapInPandas(trained, schema).repartition(GROUPS, "part").mapInPandas(averaged, schema).collect()
         if sums:
             seen = np.array([r["seen"] for r in sums], dtype=np.float64)
             found = np.stack([np.frombuffer(bytes(r["weights"]), dtype=np.float32) for r in sums])
@@ -202,22 +255,21 @@ def train(tokens: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     return weights
 
 
-def pseudo_likelihood(df: DataFrame, id_column: str, text: str, rounds: int = ROUNDS) -> DataFrame:
+def pseudo_likelihood(
+    df: DataFrame, id_column: str, text: str, rounds: int = ROUNDS, training: DataFrame | None = None
+) -> DataFrame:
     """(id, n_tokens, log_likelihood, mean_log_likelihood) for every document.
 
-    The model is trained on the same documents. A null text or one without words has no tokens, a sum of 0 and a
-    null mean. An empty table gives an empty result.
+    The model is trained on the ``text`` column of ``training``, by default on the same documents. A null text or one
+    without words has no tokens, a sum of 0 and a null mean. An empty table gives an empty result.
     """
-    frequent = frequent_words(df, text)
-
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "tokens": [tokenize(t, frequent).tobytes() for t in batch["text"]]})
-
+    vocabulary = learn_vocabulary(df if training is None else training, text)
     kind = df.schema[id_column].dataType.simpleString()
-    rows = df.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    tokens = materialize(rows.mapInPandas(encoded, f"id {kind}, tokens binary"))
-    weights = train(tokens.select("tokens"), rounds)
+    tokens = materialize(_encoded(df.select(F.col(id_column).alias("id"), F.col(text).alias("text")), vocabulary))
+    learned = tokens
+    if training is not None:
+        learned = materialize(_encoded(training.select(F.lit(0).alias("id"), F.col(text).alias("text")), vocabulary))
+    weights = train(learned.select("tokens"), rounds)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -236,6 +288,15 @@ def pseudo_likelihood(df: DataFrame, id_column: str, text: str, rounds: int = RO
     return tokens.mapInPandas(scored, f"id {kind}, n_tokens long, log_likelihood double, mean_log_likelihood double")
 
 
+def _encoded(rows: DataFrame, vocabulary: list[bytes]) -> DataFrame:
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tokenizer = Tokenizer(vocabulary)
+        for batch in batches:
+            yield pd.DataFrame({"id": batch["id"], "tokens": [tokenizer.tokenize(t) for t in batch["text"]]})
+
+    return rows.mapInPandas(encoded, f"id {rows.schema['id'].dataType.simpleString()}, tokens binary")
+
+
 def _sums(weights: np.ndarray, documents: list[np.ndarray], step: int = 1 << 15) -> list[float]:
     """Summed log-probability of each document, computed over steps of the joined words."""
     lengths = np.array([len(d) for d in documents])

@@ -69,9 +69,10 @@ def mix_sources(
     Whole epochs take every row in full; the last, partial epoch takes rows in the order of a
     seeded hash of the ``identity`` columns and cuts the row at which the budget ends, so each
     source's taken sum is its rounded target. Null sizes count as zero and are never taken.
-    A null source is a source of its own. An empty input gives an empty result.
+    A null source is a source of its own. An empty input gives an empty result. The added columns replace those of the
+    same name.
     """
-    rows = df.withColumn("_size", F.coalesce(F.col(size), F.lit(0)).cast("long")).withColumn(
+    rows = df.drop("source_size", "target", "taken").withColumn("_size", F.coalesce(F.col(size), F.lit(0)).cast("long")).withColumn(
         "_source", F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     )
     totals = rows.groupBy("_source", F.col(source).alias("_name")).agg(F.sum("_size").alias("source_size"))

@@ -138,8 +138,8 @@ def frequent_lines(measures: DataFrame, limits: QualityLimits) -> DataFrame:
     lines = with_group(used, groups).select("host", "group", "line").distinct()
     counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
     counts = counts.where(F.col("documents") > limits.line_documents)
-    documents = with_group(measures.select("host", "fingerprint").distinct(), groups)
-    hosts = documents.groupBy("host").agg(F.approx_count_distinct("group", 0.01).alias("host_documents"))
+    documents = with_group(measures.select("host", "fingerprint").distinct(), groups).select("host", "group").distinct()
+    hosts = documents.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
     hosts = broadcast_if_small(materialize(hosts.withColumnRenamed("host", "own")))
     return (
         counts.join(hosts, F.col("host").eqNullSafe(F.col("own")))
@@ -184,13 +184,13 @@ def clean_documents(
 ) -> DataFrame:
     """The kept documents, with their frequent lines removed from the text; all columns stay.
 
-    Rows that share an id are kept or dropped together, kept if any of them passes.
+    Every row is judged by its own text, also if it has no id or shares it. Equal rows have equal verdicts.
     """
-    verdicts = judge_documents(df, id_column, host, text, limits).where("kept")
-    verdicts = verdicts.groupBy(F.col("id").alias("_id")).agg(
-        F.array_distinct(F.flatten(F.collect_list("removed_lines"))).alias("_removed")
-    )
-    joined = df.join(verdicts, F.col(id_column).eqNullSafe(F.col("_id"))).drop("_id")
+    parts = [F.col(name) for name in (id_column, host, text)]
+    keyed = df.withColumn("_key", F.xxhash64(*parts, *[p.isNull() for p in parts]))
+    verdicts = judge_documents(keyed, "_key", host, text, limits).where("kept")
+    verdicts = verdicts.groupBy(F.col("id").alias("_key")).agg(F.first("removed_lines").alias("_removed"))
+    joined = keyed.join(verdicts, "_key").drop("_key")
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, removed: pd.Series) -> pd.Series:

@@ -138,13 +138,30 @@ def test_rendered_turns_make_the_conversation(spark):
 
 def test_training_gradient_is_right():
     rng = np.random.default_rng(2)
-    weights = lm_scoring.new_weights(1)
+    weights = lm_scoring.new_weights(1).astype(np.float64)
     context, target = rng.integers(0, 40, (300, 4)), rng.integers(0, 200, 300)
-    before = lm_scoring.log_probabilities(weights, context, target).mean()
-    squares = np.full_like(weights, 1e-4)
-    for _ in range(30):
-        lm_scoring.train_step(weights, squares, context, target, 0.1)
-    assert lm_scoring.log_probabilities(weights, context, target).mean() > before + 1
+    # With huge squares, one step is the gradient on a known scale.
+    moved, scale = weights.copy(), 1e8
+    lm_scoring.train_step(moved, np.full_like(weights, scale**2), context, target, scale)
+    gradient = weights - moved
+    for at in [*np.argsort(-abs(gradient))[:20], *rng.integers(0, len(weights), 20)]:
+        sides = []
+        for shift in (-0.01, 0.01):
+            near = weights.copy()
+            near[at] += shift
+            sides.append(-lm_scoring.log_probabilities(near, context, target).astype(np.float64).mean())
+        assert gradient[at] == pytest.approx((sides[1] - sides[0]) / 0.02, abs=2e-4)
+
+
+def test_every_word_is_cut_into_known_pieces(spark):
+    rows = [("the cat " * 5 + " ".join(f"walk{e} talk{e}" for e in ("ing", "ed", "er")) * 2,), ("É\x00 ",), (None,)]
+    vocabulary = lm_scoring.learn_vocabulary(spark.createDataFrame(rows, "text string"), "text")
+    tokenizer = lm_scoring.Tokenizer([v for v in vocabulary if v[:1] == b"p" or v in (b"wthe", b"wcat")])
+    kept = [v for v in vocabulary if v[:1] == b"p" or v in (b"wthe", b"wcat")]
+    for text in ("The cat", "stalking walkers", "öß \x00"):
+        ids = np.frombuffer(tokenizer.tokenize(text), dtype=np.uint16)
+        assert b"".join(kept[i][1:] for i in ids) == b"".join(lm_scoring.words_of(text))
+    assert len(np.frombuffer(tokenizer.tokenize("the cat"), dtype=np.uint16)) == 2
 
 
 def test_probabilities_sum_to_one():
@@ -156,17 +173,34 @@ def test_probabilities_sum_to_one():
 def test_ordered_text_scores_above_shuffled_text(spark):
     rng = random.Random(11)
     phrases = ["the cat sat on a mat", "my dog ran to our park", "rain fell over that old town"]
-    rows = [(i, " ".join(rng.choice(phrases) for _ in range(30))) for i in range(300)]
-    shuffled = rows[0][1].split()
+    training = spark.createDataFrame([(" ".join(rng.choice(phrases) for _ in range(30)),) for _ in range(300)], "text string")
+    # Neither text is among those trained on.
+    ordered = " ".join(rng.choice(phrases) for _ in range(30))
+    shuffled = ordered.split()
     rng.shuffle(shuffled)
-    rows += [(1000, " ".join(shuffled)), (1001, None), (1002, " ")]
+    rows = [(0, ordered), (1000, " ".join(shuffled)), (1001, None), (1002, " ")]
     df = spark.createDataFrame(rows, "id long, text string").withColumn("tokens", F.lit(0))
-    got = {r["id"]: r for r in lm_scoring.pseudo_likelihood(df.coalesce(1), "id", "text", rounds=20).collect()}
+    found = lm_scoring.pseudo_likelihood(df, "id", "text", rounds=20, training=training.coalesce(1))
+    got = {r["id"]: r for r in found.collect()}
     assert got[0]["mean_log_likelihood"] > got[1000]["mean_log_likelihood"] + 1
     assert got[1001]["mean_log_likelihood"] is None and got[1002]["log_likelihood"] == 0
     assert lm_scoring.pseudo_likelihood(df.limit(0), "id", "text").count() == 0
 
 
+def test_gibberish_scores_below_rare_words_of_the_same_ending(spark):
+    rng = random.Random(13)
+    # More different words than the vocabulary holds, all built from a few syllables.
+    syllables = ["ka", "lo", "mi", "ren", "sta", "vor", "dun"]
+    word = lambda: "".join(rng.choice(syllables) for _ in range(5)) + "ing"
+    training = spark.createDataFrame([(" ".join(word() for _ in range(40)),) for _ in range(400)], "text string")
+    unseen = " ".join(word() for _ in range(40))
+    garbled = " ".join("".join(rng.choice("bcfghjpqwxyz") for _ in w[:-3]) + "ing" for w in unseen.split())
+    df = spark.createDataFrame([(1, unseen), (2, garbled)], "id long, text string")
+    found = lm_scoring.pseudo_likelihood(df, "id", "text", training=training.coalesce(1))
+    got = {r["id"]: r["log_likelihood"] for r in found.collect()}
+    assert got[1] > got[2] + 100
+
+
 def test_every_word_is_trained_on(spark):
     rows = [(i, "alone" if i % 2 else "word | " * 20) for i in range(400)]
     df = spark.createDataFrame(rows, "id long, text string").coalesce(1)
