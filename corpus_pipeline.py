@@ -44,10 +44,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up 5% or more."""
+    """Drop documents of which benchmark passages make up 5% or more, each judged by its own text."""
     found = decontamination.contamination(docs, "doc_id", "text", read(spark, folder, "benchmark"), "item_id", "text")
-    contaminated = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(contaminated), "doc_id", "left_anti").select(COLUMNS)
+    contaminated = found.where("contaminated").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(broadcast_if_small(contaminated), same, "left_anti").select(COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
