@@ -1,12 +1,11 @@
 """Headed CSV and Parquet folders: typed reads and writes that never expose partial output.
 
 Reads declare their schema and check the header against it, so a missing or
-misnamed column fails the read instead of shifting values. A write to a new
-folder goes to a fresh staging folder beside it, which is renamed into place
-once Spark has committed every file. A write over an existing folder uses
-Spark's overwrite mode, whose committer publishes the new files only when the
-job commits. The library deletes nothing but its own staging folders. Text is
-written verbatim: surrounding blanks are kept.
+misnamed column fails the read instead of shifting values. A write goes to a fresh
+staging folder beside the target and takes its place once Spark has committed every
+file; the earlier folder is kept next to it. Sets of reports that must change together
+are published through ``releases``. The library deletes nothing but its own staging
+folders. Text is written verbatim: surrounding blanks are kept.
 """
 
 from __future__ import annotations
