@@ -28,7 +28,8 @@ OFFSETS = (-2, -1, 1, 2)
 PAD = VOCABULARY
 HIDDEN = 24
 BATCH = 8192
-ROUNDS = 3
+# Each round trains on every token of every document.
+ROUNDS = 2
 # Sums of weights meet in so many groups before they reach the driver.
 GROUPS = 64
 
