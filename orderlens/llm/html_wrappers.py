@@ -1,28 +1,34 @@
 """Main text of web pages through wrappers inferred per host.
 
-Pages of one host come from the same templates. Each page's token stream is reduced to a wrapper: a
-tree of tags and text slots in which neighbouring elements with the same tag become one repeated group.
-The wrappers of a host are then aligned one after another: what only some of them hold becomes
-optional. No alternatives are kept, so a wrapper is a regular expression without unions. The host's
-wrapper decides which text slots can carry an article, and each page is read through those of them that
-lie in its own article or main element, if it has one.
+Pages of one host come from the same templates. Each page's token stream is cut into blocks of text, each in the slot
+that its open tags name. Aligning the streams of all pages of a host by slot gives the host's wrapper: slots that only
+some pages fill are optional groups, slots that a page fills several times are repeated groups, and no alternatives are
+kept. A text that stands in the same slot on nearly all pages, whatever else they say, belongs to the template; texts
+that differ are content. A page's main text is the content of its own article or main element, if it has one.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.quality import repeated_windows
 from orderlens.operators.joins import broadcast_if_small
 from orderlens.session import materialize
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(/?)>|<[!?][^>]*>", re.S)
+# A quotation mark without a partner does not keep its tag open, so every search ends at the next ">".
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*(?:"[^"]*"|'[^']*')?)*+)>|<[!?][^>]*>""", re.S
+)
+UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements whose content is not markup, and elements without an end tag.
 RAW = {"script", "style", "textarea", "noscript", "template", "iframe", "title", "xmp"}
@@ -58,39 +64,92 @@ FURNITURE = re.compile(
 KEPT_WHOLE = {"html", "body", "article", "main"}
 
 
-def text_runs(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
-    """(element path, raw text, whether a new block begins) of every text between tags.
+# Browsers nest elements this deep at most; deeper ones count as part of the last.
+MAX_DEPTH = 512
+
+
+class Place(NamedTuple):
+    """Where a text stands: the tags open around it, and what they say about it."""
+
+    slot: str = ""
+    article: bool = False
+    main: bool = False
+    barred: bool = False
+    # Inside an element named like furniture: anywhere, within the article element, within the main element.
+    named: bool = False
+    named_in_article: bool = False
+    named_in_main: bool = False
+
+    def inside(self, tag: str, named: bool) -> Place:
+        return Place(
+            f"{self.slot}/{tag}",
+            self.article or tag == "article",
+            self.main or tag == "main",
+            self.barred or (tag in NOT_ARTICLE and not named),
+            self.named or named,
+            self.named_in_article or (self.article and named),
+            self.named_in_main or (self.main and named),
+        )
+
+    def container(self) -> str:
+        return "article" if self.article else "main" if self.main else ""
 
-    A path names each open element by its tag, and by its class, id and role where they name page
-    furniture. Unclosed and stray tags are tolerated.
+    def can_hold_article(self) -> bool:
+        """Never under menus, headers, footers, side bars, notices, adverts, forms and comments.
+
+        An element that only its name makes furniture may still hold the article or main element.
+        """
+        inner = self.named_in_article if self.article else self.named_in_main if self.main else self.named
+        return not self.barred and not inner
+
+
+def text_runs(page: str) -> Iterator[tuple[Place, str, bool]]:
+    """(place, raw text, whether a new block begins) of every text between tags.
+
+    Unclosed and stray tags are tolerated. A tag that the page's end cuts off is no text.
     """
     open_tags: list[str] = []
-    labels: list[str] = []
-    at, new_block = 0, True
+    places = [Place()]
+    opened: Counter[str] = Counter()
+    too_deep: Counter[str] = Counter()
+    steps: dict[tuple[str, str, bool], Place] = {}
+    at, new_block, last = 0, True, page.rfind(">") + 1
 
     def close(index: int) -> None:
-        del open_tags[index:], labels[index:]
+        opened.subtract(open_tags[index:])
+        del open_tags[index:], places[index + 1 :]
+
+    def close_last(tag: str) -> None:
+        close(len(open_tags) - 1 - open_tags[::-1].index(tag))
 
     while True:
-        token = TOKEN.search(page, at)
-        stop = token.start() if token else len(page)
+        token = TOKEN.search(page, at, last) if at < last else None
+        if token:
+            stop = token.start()
+        else:
+            cut = UNFINISHED.search(page, max(at, last))
+            stop = cut.start() if cut else len(page)
         if stop > at:
-            yield tuple(labels), page[at:stop], new_block
+            yield places[-1], page[at:stop], new_block
             new_block = False
         if not token:
             return
         at = token.end()
         if not token[2]:
+            if token[0].startswith("<!--") and not token[0].endswith("-->"):
+                return
             continue
         tag = token[2].lower()
         if tag not in INLINE:
             new_block = True
         if token[1]:
-            if tag in open_tags:
-                close(len(open_tags) - 1 - open_tags[::-1].index(tag))
+            if too_deep[tag] > 0:
+                too_deep[tag] -= 1
+            elif opened[tag]:
+                close_last(tag)
             continue
-        if tag in ENDS_PARAGRAPH and "p" in open_tags:
-            close(len(open_tags) - 1 - open_tags[::-1].index("p"))
+        if tag in ENDS_PARAGRAPH and opened["p"]:
+            close_last("p")
         if tag in CLOSES:
             same, containers = CLOSES[tag]
             for i in range(len(open_tags) - 1, -1, -1):
@@ -103,124 +162,59 @@ def text_runs(page: str) -> Iterator[tuple[tuple[str, ...], str, bool]]:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag in VOID or token[4]:
+        if tag in VOID:
+            continue
+        if len(open_tags) >= MAX_DEPTH:
+            too_deep[tag] += 1
             continue
         names = " ".join(a or b or c for a, b, c in NAME.findall(token[3])) if token[3] else ""
+        step = (places[-1].slot, tag, tag not in KEPT_WHOLE and FURNITURE.search(names) is not None)
+        # A slot does not tell named elements from others, so only unnamed surroundings are remembered.
+        place = steps.get(step) if not places[-1].named else None
+        if place is None:
+            place = places[-1].inside(tag, step[2])
+            if not places[-1].named:
+                steps[step] = place
         open_tags.append(tag)
-        furniture = tag not in KEPT_WHOLE and FURNITURE.search(names)
-        labels.append(f"{tag}.furniture" if furniture else tag)
-
-
-# A wrapper node maps the labels below it to their nodes. "#" is a text slot; "+" marks a repeated group
-# and "?" an optional one.
-MARKS = {"+", "?"}
-
-
-def page_wrapper(page: str) -> dict:
-    """The page's own wrapper: elements of the same kind side by side fold into one repeated group."""
-    root: dict = {}
-    for path, text, new_block in text_runs(page):
-        if not text.isspace():
-            node = root
-            for label in path:
-                node = node.setdefault(label, {})
-            if "#" in node and new_block:
-                node["+"] = {}
-            node["#"] = {}
-    return root
-
-
-def align(a: dict, b: dict) -> dict:
-    """One wrapper that matches whatever ``a`` or ``b`` matches.
-
-    Groups are matched by label. A group that one side lacks becomes optional, marked by a "?" key.
-    """
-    merged = {}
-    for label in [*a, *(x for x in b if x not in a)]:
-        if label in MARKS:
-            merged[label] = {}
-        elif label in a and label in b:
-            merged[label] = align(a[label], b[label])
-        else:
-            merged[label] = {**(a.get(label) or b.get(label) or {}), "?": {}}
-    return merged
-
-
-def inner_path(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The path from its outermost article element on, or else from its outermost main element, or else all of it."""
-    for container in ("article", "main"):
-        if container in path:
-            return path[path.index(container) :]
-    return path
-
-
-def named_furniture(path: tuple[str, ...]) -> bool:
-    return any(label.endswith(".furniture") for label in path)
-
-
-def article_slots(wrapper: dict) -> list[str]:
-    """Paths of the text slots that can carry the article.
-
-    Slots under menus, headers, footers, side bars, notices, adverts, forms and comments never do. An element that
-    only its name makes furniture may still hold the article or main element; ``page_slots`` decides about those.
-    """
-    slots: list[tuple[str, ...]] = []
-
-    def walk(node: dict, path: tuple[str, ...]) -> None:
-        for label, children in node.items():
-            if label == "#":
-                slots.append(path)
-            elif label not in MARKS and label not in NOT_ARTICLE:
-                walk(children, (*path, label))
-
-    walk(wrapper, ())
-    return sorted("/".join(path) for path in slots if not named_furniture(inner_path(path)))
+        opened[tag] += 1
+        places.append(place)
 
 
-def page_slots(runs: list[tuple[tuple[str, ...], str, bool]], slots: frozenset[str]) -> set[tuple[str, ...]]:
-    """The slots that carry the article of one page: those in its article element, or else in its main element, or else all.
+def article_blocks(page: str | None) -> list[tuple[str, str]]:
+    """(slot, text) of the blocks in the page's article element, or else in its main element, or else anywhere.
 
     Article and main elements inside an element named like furniture count only if the page has no other article
     element with text, and they hold more text than the rest: a page's frame may be named after its side bar, but
     lists of related articles are named so too.
     """
-    plain: dict[tuple[str, ...], int] = {}
-    framed: dict[tuple[str, ...], int] = {}
-    for path, text, _ in runs:
-        if not text.isspace() and "/".join(path) in slots:
-            sizes = framed if named_furniture(path) else plain
-            sizes[path] = sizes.get(path, 0) + len(text)
-
-    def narrowed(sizes: dict[tuple[str, ...], int]) -> dict[tuple[str, ...], int]:
-        for container in ("article", "main"):
-            inside = {path: n for path, n in sizes.items() if container in path}
-            if inside:
-                return inside
-        return sizes
-
-    plain, framed = narrowed(plain), narrowed(framed)
-    if sum(framed.values()) > sum(plain.values()) and not any("article" in path for path in plain):
-        return set(framed)
-    return set(plain)
-
-
-def extract(page: str | None, slots: frozenset[str]) -> str:
-    """The page's blocks of text in those of the given slots that carry its article, one per line."""
-    blocks: list[list[str]] = []
-    fresh = True
     runs = list(text_runs(page or ""))
-    chosen = page_slots(runs, slots)
-    for path, text, new_block in runs:
+    sizes: Counter[tuple[bool, str]] = Counter()
+    for place, text, _ in runs:
+        if place.can_hold_article() and not text.isspace():
+            sizes[place.named, place.container()] += len(text)
+
+    def innermost(named: bool) -> tuple[bool, str]:
+        return next(((named, c) for c in ("article", "main") if sizes[named, c]), (named, ""))
+
+    plain, framed = innermost(False), innermost(True)
+    chosen = framed if sizes[framed] > sizes[plain] and plain[1] != "article" else plain
+    blocks: list[tuple[str, list[str]]] = []
+    fresh = True
+    for place, text, new_block in runs:
         fresh = fresh or new_block
-        if path in chosen:
-            if fresh or not blocks:
-                blocks.append([])
+        if place.can_hold_article() and (place.named, place.container()) == chosen:
+            if fresh:
+                blocks.append((place.slot, []))
                 fresh = False
-            blocks[-1].append(text)
+            blocks[-1][1].append(text)
         else:
             fresh = True
-    lines = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks)
-    return "\n".join(line for line in lines if line)
+    lines = ((slot, " ".join(html.unescape("".join(parts)).split())) for slot, parts in blocks)
+    return [(slot, line) for slot, line in lines if line]
+
+
+def text_code(slot: str, text: str) -> int:
+    return xxhash.xxh64_intdigest(f"{slot} {text}".encode("utf-8", "surrogatepass")) >> 1
 
 
 def host_of(url: Column) -> Column:
@@ -228,46 +222,79 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
+# A text belongs to the template if at least so many different pages hold it, ...
+TEMPLATE_PAGES = 10
+# ... on so large a share of the pages that fill its slot, and of all pages of the host, ...
+SLOT_SHARE, HOST_SHARE = 0.8, 0.5
+# ... and so large a share of these pages differ in the rest of their text. Copies of one article don't.
+DIFFERENT_SHARE = 1 / 3
+
+
 def infer_wrappers(pages: DataFrame, host: str, page: str) -> DataFrame:
-    """(host, slots) for every host, from all its pages.
+    """The wrapper of every host: a row (host, slot, optional, repeated, template) for each slot of its articles.
 
-    Each task folds its pages into one wrapper per host first, so a host's last step aligns at most one
-    wrapper per task, however many pages it has.
+    ``template`` lists the codes of the texts that belong to the template. It holds at most two texts for each
+    text that an average page has in the slot. Streams are aligned by a shuffle on slot and text, so no host, however large, is
+    gathered in one task.
     """
 
-    def folded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wrappers: dict[str, dict] = {}
+    def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows: list[tuple] = []
             for name, text in zip(batch["host"], batch["page"]):
-                own = page_wrapper(text or "")
-                wrappers[name] = align(wrappers[name], own) if name in wrappers else own
-        yield pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()]}, dtype=object)
-
-    def aligned(group: pd.DataFrame) -> pd.DataFrame:
-        wrappers = [json.loads(w) for w in sorted(group["wrapper"])]
-        merged = wrappers[0]
-        for other in wrappers[1:]:
-            merged = align(merged, other)
-        return pd.DataFrame([(group["host"].iloc[0], article_slots(merged))], columns=["host", "slots"])
+                blocks = article_blocks(text)
+                rows.append((name, None, None, None, 0))
+                rows += [(name, slot, None, None, n) for slot, n in Counter(slot for slot, _ in blocks).items()]
+                # Near copies mostly agree in the smallest hash of their word windows. A text is set beside the rest of its page.
+                keys = {t: repeated_windows(t.encode("utf-8", "surrogatepass").split())[1] for _, t in blocks}
+                least = sorted(set(keys.values()))[:2] + [0, 0]
+                rows += [(name, slot, text_code(slot, t), least[keys[t] == least[0]], 0) for slot, t in set(blocks)]
+            yield pd.DataFrame(rows, columns=["host", "slot", "text", "rest", "n"], dtype=object)
 
     rows = pages.select(F.col(host).alias("host"), F.col(page).alias("page"))
-    partial = rows.mapInPandas(folded, "host string, wrapper string").distinct()
-    return partial.groupBy("host").applyInPandas(aligned, "host string, slots array<string>")
+    found = rows.mapInPandas(aligned, "host string, slot string, text long, rest long, n long")
+    by_rest = found.groupBy("host", "slot", "text", "rest").agg(F.count(F.lit(1)).alias("pages"), F.max("n").alias("n"))
+    counts = by_rest.groupBy("host", "slot", "text").agg(
+        F.sum("pages").alias("pages"), F.count(F.lit(1)).alias("different"), F.max("n").alias("n")
+    )
+    shared = (F.col("different") >= TEMPLATE_PAGES) & (F.col("different") >= DIFFERENT_SHARE * F.col("pages"))
+    counts = materialize(counts.where(F.col("text").isNull() | shared))
+    hosts = counts.where("slot is null").select("host", F.col("pages").alias("host_pages"))
+    slots = counts.where("slot is not null and text is null").select("host", "slot", F.col("pages").alias("slot_pages"), "n")
+    slots = slots.join(broadcast_if_small(hosts), "host")
+    texts = counts.where("text is not null").select("host", "slot", "text", "pages").join(broadcast_if_small(slots), ["host", "slot"])
+    common = (F.col("pages") >= SLOT_SHARE * F.col("slot_pages")) & (F.col("pages") >= HOST_SHARE * F.col("host_pages"))
+    template = texts.where(common).groupBy("host", "slot").agg(F.sort_array(F.collect_list("text")).alias("template"))
+    return slots.join(template, ["host", "slot"], "left").select(
+        "host",
+        "slot",
+        (F.col("slot_pages") < F.col("host_pages")).alias("optional"),
+        (F.col("n") > 1).alias("repeated"),
+        F.coalesce("template", F.array().cast("array<long>")).alias("template"),
+    )
 
 
 def extract_main_text(pages: DataFrame, url: str, page: str, output: str = "text") -> DataFrame:
     """Add ``output``, the main text, to every page; all rows and columns stay.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by
-    line feeds. A null, empty or text-free page gives an empty text. Pages without a host share a wrapper.
+    line feeds. A null, empty or text-free page gives an empty text. Pages without a host come from unrelated
+    sites, so they share no template.
     """
     hosted = pages.withColumn("_host", host_of(F.col(url)))
-    slots = materialize(infer_wrappers(hosted, "_host", page)).withColumnRenamed("slots", "_slots")
+    wrappers = infer_wrappers(hosted.where("_host != ''"), "_host", page).where(F.size("template") > 0)
+    templates = materialize(wrappers.groupBy(F.col("host").alias("_host")).agg(F.flatten(F.collect_list("template")).alias("_template")))
 
     @F.pandas_udf("string")
-    def main_text(texts: pd.Series, slots: pd.Series) -> pd.Series:
-        return pd.Series([extract(t, frozenset(s)) for t, s in zip(texts, slots)], dtype=object)
-
-    joined = hosted.join(broadcast_if_small(slots.withColumnRenamed("host", "_host")), "_host", "left")
-    own_slots = F.coalesce("_slots", F.array().cast("array<string>"))
-    return joined.withColumn(output, main_text(F.col(page), own_slots)).drop("_host", "_slots")
+    def main_text(texts: pd.Series, templates: pd.Series) -> pd.Series:
+        found = []
+        for text, template in zip(texts, templates):
+            blocks = article_blocks(text)
+            if template is not None and len(template):
+                known = set(template)
+                blocks = [(slot, line) for slot, line in blocks if text_code(slot, line) not in known]
+            found.append("\n".join(line for _, line in blocks))
+        return pd.Series(found, dtype=object)
+
+    joined = hosted.join(broadcast_if_small(templates), "_host", "left")
+    return joined.withColumn(output, main_text(F.col(page), F.col("_template"))).drop("_host", "_template")

@@ -87,10 +87,40 @@ def test_each_page_has_its_own_article_container(spark):
     assert {(r["page_id"], r["url"]): r["text"] for r in found} == {(i, url): story for i, url, _ in rows}
 
 
-def test_aligned_wrappers_mark_optional_and_repeated_groups():
-    one = html_wrappers.page_wrapper("<div><p>a<p>b</div>")
-    two = html_wrappers.page_wrapper("<div><p>a</p></div><h2>c</h2>")
-    assert html_wrappers.align(one, two) == {"div": {"p": {"#": {}, "+": {}}}, "h2": {"#": {}, "?": {}}}
+def test_aligned_wrappers_mark_optional_and_repeated_groups(spark):
+    pages = [("h", "<div><p>a<p>b</div>"), ("h", "<div><p>a</p></div><h2>c</h2>")]
+    got = html_wrappers.infer_wrappers(spark.createDataFrame(pages, "host string, page string"), "host", "page").collect()
+    assert {(r["slot"], r["optional"], r["repeated"]) for r in got} == {("/div/p", False, True), ("/h2", True, False)}
+
+
+def shop_pages(articles: list[str]) -> list[str]:
+    """Made-up pages whose notice and menu have no telling name."""
+    return [f'<div class="c1">Home</div><div class="c2"><p>{a}</p><p>Prices include tax.</p></div>' for a in articles]
+
+
+def test_text_that_different_pages_share_is_template(spark):
+    rng = random.Random(5)
+    articles = [" ".join(rng.choice("red green blue cyan pink gold grey teal".split()) for _ in range(20)) for _ in range(40)]
+    pages = [("http://shop.example", page, a) for page, a in zip(shop_pages(articles), articles)]
+    # Copies of one article share their text, but they are not different pages.
+    pages += [("http://copies.example", f"<p>{articles[0]}</p><p>{articles[1]}</p>", f"{articles[0]}\n{articles[1]}")] * 30
+    # Too few pages, or none of a known site, tell nothing about a template.
+    pages += [("http://small.example", page, f"Home\n{a}\nPrices include tax.") for page, a in zip(shop_pages(articles[:3]), articles)]
+    pages += [(None, page, f"Home\n{a}\nPrices include tax.") for page, a in zip(shop_pages(articles), articles)]
+    # A closing word that half of the articles use is their own.
+    pages += [("http://half.example", f"<p>{a}</p>" + "<h2>Outlook</h2>" * (i % 3 == 0), a + "\nOutlook" * (i % 3 == 0)) for i, a in enumerate(articles)]
+    df = spark.createDataFrame(pages, "url string, html string, expected string").repartition(3)
+    for row in html_wrappers.extract_main_text(df, "url", "html").collect():
+        assert row["text"] == row["expected"], row["url"]
+
+
+def test_broken_and_deep_markup_takes_linear_time():
+    deep = "<article>" + "<div>a" * 5000 + "</div>" * 5000 + "<p>end</article>menu"
+    assert [text for _, text in html_wrappers.article_blocks(deep)] == ["a"] * 5000 + ["end"]
+    assert html_wrappers.article_blocks("<p>text</p>" + "<a " * 350_000) == [("/p", "text")]
+    assert html_wrappers.article_blocks("<a " * 350_000 + "don't >text") == [("/a", "text")]
+    assert len(html_wrappers.article_blocks("<td><b>x" * 100_000)) == 100_000
+    assert html_wrappers.article_blocks("a<!-- b > c") == [("", "a")]
 
 
 def cheapest(roles: list[int]) -> float:
