@@ -24,8 +24,6 @@ from orderlens.session import materialize
 
 # The classifier is fitted on at most about this many labelled documents, chosen by a hash of their ids.
 FIT_DOCUMENTS = 20_000
-# At most this many terms enter the lexicon, the strongest first.
-LEXICON_TERMS = 2_000
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 # Shorter terms must match exactly.
 FUZZY_LENGTH = 5
@@ -40,7 +38,7 @@ REPORTING = frozenset(
 
 
 class LexiconAutomaton:
-    """Finds the lexicon terms within one edit of a word; the first letter must be right.
+    """Finds the lexicon terms within one edit of a word, at any letter.
 
     A term ending in ``*`` is a stem and matches every word that starts with it. States are sets of (trie node,
     edits) and are built when first reached, so most words are settled after a few letters.
@@ -80,7 +78,7 @@ class LexiconAutomaton:
             below = self.children[node]
             if letter in below:
                 after.add((below[letter], edits))
-            if edits == 0 and node:
+            if edits == 0:
                 after.add((node, 1))
                 for child in below.values():
                     after.add((child, 1))
@@ -176,12 +174,13 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, strength: float = 1.0
     return beta
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int = LEXICON_TERMS) -> tuple[dict[str, float], list[str]]:
+def learn_lexicon(examples: DataFrame) -> tuple[dict[str, float], list[str]]:
     """(terms with weights, harmless words) from ``examples`` (text, toxic), near copies counted once.
 
     A term stays if toxic documents hold it so much more often than chance that no term of the whole
-    vocabulary would by luck. A stem replaces the words that it covers, except for harmless words: those
-    that clean documents use at least as often as toxic ones.
+    vocabulary would by luck. A stem also needs two toxic words of its own; these enter the lexicon beside it,
+    since a stem matches exactly only. Harmless words, which clean documents use at least as often as toxic ones,
+    never match. The lexicon is bounded by the vocabulary of the examples.
     """
 
     def words_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,26 +199,33 @@ def learn_lexicon(examples: DataFrame, max_terms: int = LEXICON_TERMS) -> tuple[
         return {}, []
     toxic, n = F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")
     used = documents.select("copy_key", "toxic", F.explode("words").alias("word"))
-    harmless = materialize(used.groupBy("word").agg(toxic, n).where("n >= 5 and 2 * toxic <= n").select("word"))
-    telling = used.join(broadcast_if_small(harmless), "word", "left_anti")
+    words = materialize(used.groupBy("word").agg(toxic, n).where("toxic >= 2 or n >= 5"))
+    harmless = words.where("n >= 5 and 2 * toxic <= n").select("word")
+    marked = words.where("toxic >= 2 and toxic > 0.8 * n").select("word", F.col("word").alias("marked"))
+    telling = used.join(broadcast_if_small(harmless), "word", "left_anti").join(broadcast_if_small(marked), "word", "left")
     stems = [F.when(F.length("word") > k, F.concat(F.substring("word", 1, k), F.lit("*"))) for k in STEM_LENGTHS]
-    terms = telling.select("copy_key", "toxic", "word", F.explode(F.array("word", *stems)).alias("term")).where("term is not null")
-    first, last = F.min("word").alias("first"), F.max("word").alias("last")
+    terms = telling.select("copy_key", "toxic", "marked", F.explode(F.array("word", *stems)).alias("term")).where("term is not null")
+    first, last = F.min("marked").alias("first"), F.max("marked").alias("last")
     held = terms.groupBy("term", "copy_key", "toxic").agg(first, last)
     counts = held.groupBy("term").agg(toxic, n, F.min("first").alias("first"), F.max("last").alias("last"))
-    # A stem needs at least two words of its own; otherwise the word itself is the better term.
     counts = counts.where("toxic > 2 and toxic > 0.8 * n and (first != last or term = first)")
     # e^-14 stays small against the number of different terms in the sample.
     evidence = F.col("toxic") * F.log(F.col("toxic") / F.col("n") / F.lit(float(share)))
-    found = counts.withColumn("evidence", evidence).where("evidence > 14").orderBy(F.desc("evidence"), "term").limit(max_terms)
-    chosen: dict[str, float] = {}
-    for row in sorted(found.collect(), key=lambda r: (len(r["term"]), r["term"])):
-        if not any(row["term"][:k] + "*" in chosen for k in STEM_LENGTHS):
-            chosen[row["term"]] = 1.0
-    covered = [F.col("word").startswith(t.rstrip("*")) for t in chosen if t.endswith("*")]
-    if not covered:
-        return chosen, []
-    return chosen, sorted(r["word"] for r in harmless.where(reduce(or_, covered)).collect())
+    found = [r["term"] for r in counts.where(evidence > 14).select("term").collect()]
+    stems = []
+    for term in sorted((t for t in found if t.endswith("*")), key=lambda t: (len(t), t)):
+        if not any(term.startswith(stem.rstrip("*")) for stem in stems):
+            stems.append(term)
+    covered = reduce(or_, [F.col("word").startswith(stem.rstrip("*")) for stem in stems], F.lit(False))
+    own_words = [r["word"] for r in marked.where(covered).select("word").collect()]
+    chosen = sorted({*stems, *own_words, *(t for t in found if not t.endswith("*"))})
+    automaton = LexiconAutomaton(chosen)
+
+    def matching(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[[automaton.match(w) is not None for w in batch["word"]]]
+
+    return dict.fromkeys(chosen, 1.0), sorted(r["word"] for r in harmless.mapInPandas(matching, "word string").collect())
 
 
 def fit_toxicity(

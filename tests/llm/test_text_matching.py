@@ -151,7 +151,7 @@ def test_automaton_finds_terms_within_one_edit():
             at = rng.randrange(len(word) + 1)
             word[at : at + rng.randint(0, 1)] = rng.choice(["", "e", "t", "x"])
         word = "".join(word)
-        near = [distance(word, t) for t in terms if word[:1] == t[0] and distance(word, t) <= (len(t) >= 5)]
+        near = [distance(word, t) for t in terms if distance(word, t) <= (len(t) >= 5)]
         found = automaton.match(word)
         assert (found[1] if found else None) == (min(near) if near else None), word
     assert automaton.match("zorkish") == ("zork*", 0) and automaton.match("zor") is None
@@ -172,6 +172,22 @@ def test_toxicity_tells_insults_from_quotations(spark):
     assert abuse > 0.7 > quoted and null == empty < 0.3
 
 
+def test_misspelt_words_of_a_stem_are_found(spark):
+    # Invented insults with a common stem, and a harmless word one edit away from one of them.
+    rng = random.Random(10)
+    insults = ["gronkel", "gronkish", "gronkard", "flimpet"]
+    rows = [(i, prose(rng, 40) + (f" {rng.choice(insults)} " if i % 4 == 0 else " climpet ") + prose(rng, 20)) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(documents, "doc_id", "text", labels, "doc_id", "toxic")
+    assert set(insults) < set(model.terms) and any(t.endswith("*") for t in model.terms)
+    assert model.harmless == ["climpet"]
+    found = ["gromkel", "kronkish", "gronkling", "vlimpet", "limpet", "flimpett"]
+    harmful = model.scores(np.array([model.features(f"you {w}") for w in found]))
+    assert (harmful > 0.7).all(), dict(zip(found, harmful))
+    assert model.scores(np.array([model.features("you climpet")])) < 0.3
+
+
 def test_toxicity_without_toxic_examples(spark):
     documents = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
