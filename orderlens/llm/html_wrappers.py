@@ -15,12 +15,12 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.quality import repeated_windows
 from orderlens.operators.joins import broadcast_if_small
 from orderlens.session import materialize
 
@@ -222,6 +222,28 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
+# Odd multipliers that tell the places of five neighbouring words apart.
+WINDOW = [np.uint64(2 * 0x9E3779B97F4A7C15 * i % 2**64 + 1) for i in range(1, 6)]
+
+
+def block_keys(texts: list[str]) -> list[int]:
+    """The smallest hash of five neighbouring words that begin in each text; near copies mostly agree in it.
+
+    The texts follow each other, and none is empty.
+    """
+    words = [text.encode("utf-8", "surrogatepass").split() or [b""] for text in texts]
+    sizes = [len(w) for w in words]
+    n = sum(sizes)
+    codes = np.zeros(n + len(WINDOW) - 1, dtype=np.uint64)
+    codes[:n] = np.fromiter((xxhash.xxh3_64_intdigest(w) for own in words for w in own), dtype=np.uint64, count=n)
+    windows = np.zeros(n, dtype=np.uint64)
+    for i, factor in enumerate(WINDOW):
+        windows += codes[i : i + n] * factor
+        windows ^= windows >> np.uint64(29)
+    starts = np.cumsum([0, *sizes[:-1]])
+    return (np.minimum.reduceat(windows, starts) >> np.uint64(1)).tolist()
+
+
 # A text belongs to the template if at least so many different pages hold it, ...
 TEMPLATE_PAGES = 10
 # ... on so large a share of the pages that fill its slot, and of all pages of the host, ...
@@ -245,10 +267,10 @@ def infer_wrappers(pages: DataFrame, host: str, page: str) -> DataFrame:
                 blocks = article_blocks(text)
                 rows.append((name, None, None, None, 0))
                 rows += [(name, slot, None, None, n) for slot, n in Counter(slot for slot, _ in blocks).items()]
-                # Near copies mostly agree in the smallest hash of their word windows. A text is set beside the rest of its page.
-                keys = {t: repeated_windows(t.encode("utf-8", "surrogatepass").split())[1] for _, t in blocks}
+                # A text is set beside the rest of its page: the smallest key of the other texts.
+                keys = dict(zip(blocks, block_keys([t for _, t in blocks]))) if blocks else {}
                 least = sorted(set(keys.values()))[:2] + [0, 0]
-                rows += [(name, slot, text_code(slot, t), least[keys[t] == least[0]], 0) for slot, t in set(blocks)]
+                rows += [(name, slot, text_code(slot, t), least[key == least[0]], 0) for (slot, t), key in keys.items()]
             yield pd.DataFrame(rows, columns=["host", "slot", "text", "rest", "n"], dtype=object)
 
     rows = pages.select(F.col(host).alias("host"), F.col(page).alias("page"))
