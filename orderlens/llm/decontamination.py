@@ -2,8 +2,8 @@
 
 Both sides keep the smallest k-gram hash of every run of w neighbouring k-grams. Any shared
 span of k + w - 1 words then has a kept hash in common, at the same place in the span, so an
-equality join of the kept hashes finds every such span. Each hit is extended along its alignment
-of document and item by comparing the words themselves.
+equality join of the kept hashes finds every such span. Each hit is extended to the length of the
+passage, and the document's words there are compared with the benchmark's distinct passages.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import broadcast_if_small
+from orderlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, fits_broadcast
 from orderlens.session import materialize
 
 # What separates words, after and before lower-casing.
@@ -82,14 +82,17 @@ def winnowed(words: Column, shortest: int) -> Column:
     return F.when(F.size(words) >= shortest, F.transform(keep(words), located))
 
 
-def _benchmark_items(items: DataFrame, id_column: str, text: str, window: int) -> DataFrame:
-    """One row per item with words: its id as text, words, and the length tier of its windows."""
+def _benchmark_passages(items: DataFrame, id_column: str, text: str, window: int) -> DataFrame:
+    """One row per distinct passage: its words joined by spaces, its length and tier, and the ids, as text, of its items."""
     words = items.select(
-        F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("item"), word_array(F.col(text)).alias("item_words")
-    ).where(F.size("item_words") > 0)
-    length = F.least(F.size("item_words"), F.lit(window))
-    tier = F.array_max(F.filter(F.array(*[F.lit(t) for t in tier_starts(window)]), lambda t: t <= length))
-    return words.distinct().withColumn("tier", tier)
+        F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("item"), word_array(F.col(text)).alias("words")
+    ).where(F.size("words") > 0)
+    words = words.distinct().withColumn("length", F.least(F.size("words"), F.lit(window)))
+    starts = F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)
+    passages = F.transform(starts, lambda i: F.array_join(F.slice("words", i, F.col("length")), " "))
+    tier = F.array_max(F.filter(F.array(*[F.lit(t) for t in tier_starts(window)]), lambda t: t <= F.col("length")))
+    distinct = words.select("item", "length", F.explode(passages).alias("passage")).groupBy("passage", "length")
+    return distinct.agg(F.array_sort(F.collect_set("item")).alias("items")).withColumn("tier", tier)
 
 
 def find_passages(
@@ -101,21 +104,25 @@ def find_passages(
     One row per document with a hit: ``doc_id``, ``text_hash`` (of its text, which tells documents
     with a repeated id apart), ``hit_positions`` (0-based positions of all words inside a passage)
     and ``items`` (ids, as text, whose passages occur). Null texts and texts without words never hit.
+
+    A passage that many items share is looked up once, and its items are attached once per document.
     """
-    known = materialize(_benchmark_items(items, item_id, item_text, window))
+    known = materialize(_benchmark_passages(items, item_id, item_text, window).withColumn("held_by", F.xxhash64("items")))
     tiers = sorted(r["tier"] for r in known.select("tier").distinct().collect())
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     words = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), word_array(F.col("text")).alias("words"))
 
     seeds = None
     for tier in tiers:
-        kept = known.where(F.col("tier") == tier).select("item", "item_words", F.explode(_let(F.col("item_words"), lambda x: winnowed(x, tier))))
-        kept = kept.select("item", "item_words", F.col("col.position").alias("item_at"), F.col("col.hash").alias("hash"))
+        # A passage's first kept k-gram is also kept by every document that holds the passage.
+        first = _let(F.split("passage", " "), lambda x: winnowed(x, tier)[0])
+        kept = known.where(F.col("tier") == tier).select("length", first.alias("kept"))
+        kept = kept.select("length", F.col("kept.position").alias("offset"), F.col("kept.hash").alias("hash")).distinct()
         prints = words.select("doc_id", "text_hash", F.explode(_let(F.col("words"), lambda x: winnowed(x, tier))))
         prints = prints.select("doc_id", "text_hash", F.col("col.position").alias("at"), F.col("col.hash").alias("hash"))
-        # Where the item's first word would stand in the document.
-        found = prints.join(broadcast_if_small(materialize(kept)), "hash").select(
-            "doc_id", "text_hash", F.struct((F.col("at") - F.col("item_at")).alias("shift"), "item", "item_words").alias("seed")
+        # Where the passage would start in the document.
+        found = prints.join(broadcast_if_small(materialize(kept)), "hash").where("at >= offset").select(
+            "doc_id", "text_hash", F.struct((F.col("at") - F.col("offset")).alias("start"), "length").alias("seed")
         )
         seeds = found if seeds is None else seeds.unionByName(found)
     if seeds is None:
@@ -124,39 +131,37 @@ def find_passages(
             "doc_id", F.lit(0).cast("long").alias("text_hash"),
             F.array().cast("array<int>").alias("hit_positions"), F.array().cast("array<string>").alias("items"),
         )
-    # A document's seeds are bounded by its own length, so they may meet in one row.
+    # A document's seeds are bounded by its own length, however many items there are, so they may meet in one row.
     seeds = materialize(seeds.groupBy("doc_id", "text_hash").agg(F.collect_set("seed").alias("seeds")))
 
-    def occurrences(words: Column, seed: Column) -> Column:
-        """Document positions at which a passage of the seed's item starts."""
-        length = F.least(F.size(seed["item_words"]), F.lit(window))
-
-        def same(i: Column) -> Column:
-            at = i + seed["shift"]
-            inside = (at >= 0) & (at + length <= F.size(words))
-            here = F.slice(words, F.greatest(at, F.lit(0)) + 1, length)
-            return F.when(inside, here == F.slice(seed["item_words"], i + 1, length)).otherwise(False)
-
-        starts = F.filter(F.sequence(F.lit(0), F.size(seed["item_words"]) - length), same)
-        covered = F.transform(starts, lambda i: F.sequence(i + seed["shift"], i + seed["shift"] + length - 1))
-        return F.struct(seed["item"].alias("item"), F.array_distinct(F.flatten(covered)).alias("covered"))
+    def extended(words: Column, seeds: Column) -> Column:
+        """The document's own words around each seed, as long as the passage that may stand there."""
+        inside = F.filter(seeds, lambda s: s["start"] + s["length"] <= F.size(words))
+        passage = lambda s: F.array_join(F.slice(words, s["start"] + 1, s["length"]), " ")
+        return F.transform(inside, lambda s: F.struct(s["start"], s["length"], passage(s).alias("passage")))
 
-    def confirmed(words: Column, seeds: Column) -> Column:
-        spans = F.transform(seeds, lambda s: occurrences(words, s))
-        return F.filter(spans, lambda s: F.size(s["covered"]) > 0)
-
-    candidates = broadcast_if_small(seeds.withColumnRenamed("doc_id", "seed_id").withColumnRenamed("text_hash", "seed_hash"))
+    candidates = seeds.select(F.col("doc_id").alias("seed_id"), F.col("text_hash").alias("seed_hash"), "seeds")
+    n_seeds = seeds.agg(F.coalesce(F.sum(F.size("seeds")), F.lit(0))).first()[0]
+    if n_seeds <= DEFAULT_BROADCAST_ROWS:
+        candidates = F.broadcast(candidates)
     same_document = F.col("doc_id").eqNullSafe(F.col("seed_id")) & (F.col("text_hash") == F.col("seed_hash"))
-    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    spans = hashed.join(candidates, same_document).select(
-        "doc_id", "text_hash", _let(word_array(F.col("text")), lambda w: confirmed(w, F.col("seeds"))).alias("spans")
+    spans = texts.withColumn("text_hash", F.xxhash64("text")).join(candidates, same_document).select(
+        "doc_id", "text_hash", F.inline(_let(word_array(F.col("text")), lambda w: extended(w, F.col("seeds"))))
+    )
+    passages = known.select("passage", "held_by")
+    hits = spans.join(F.broadcast(passages) if fits_broadcast(passages) else passages, "passage")
+    # Passages held by the same items meet first, so that a long shared template brings its items once.
+    hits = hits.groupBy("doc_id", "text_hash", "held_by").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    hits = hits.join(known.select("held_by", "items").distinct(), "held_by").groupBy("doc_id", "text_hash").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")
     )
-    return spans.where(F.size("spans") > 0).select(
+    covered = F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))
+    return hits.select(
         "doc_id",
         "text_hash",
-        F.array_distinct(F.flatten(F.transform("spans", lambda s: s["covered"]))).alias("hit_positions"),
-        F.array_distinct(F.transform("spans", lambda s: s["item"])).alias("items"),
-    ).dropDuplicates(["doc_id", "text_hash"])
+        F.array_distinct(F.flatten(covered)).alias("hit_positions"),
+        F.array_distinct("items").alias("items"),
+    )
 
 
 def contamination(

@@ -93,6 +93,19 @@ def test_contamination_matches_brute_force(spark):
     assert len(clean) == len(documents) and not any(r["contaminated"] for r in clean)
 
 
+def test_passages_shared_by_many_items_are_looked_up_once(spark):
+    template = "choose the best answer to the question below and explain in one sentence why it is right"
+    items = [(i, f"{template} item{i} has words of its own number{i}") for i in range(300)]
+    df = spark.createDataFrame([(1, " x ".join([template] * 200)), (2, items[7][1]), (3, "clean")], "doc_id long, text string")
+    known = spark.createDataFrame(items, "item_id long, text string")
+    got = {r["doc_id"]: r for r in decontamination.find_passages(df, "doc_id", "text", known, "item_id", "text").collect()}
+    assert sorted(got) == [1, 2]
+    n = len(template.split())
+    assert sorted(got[1]["hit_positions"]) == [i for i in range(200 * (n + 1) - 1) if i % (n + 1) < n]
+    assert sorted(got[1]["items"], key=int) == sorted(got[2]["items"], key=int) == [str(i) for i in range(300)]
+    assert len(got[2]["hit_positions"]) == len(items[7][1].split())
+
+
 def test_text_measures():
     found = quality.text_measures("a b c d e x\na b c d e\n\na b c d e\n# ok|é")
     assert (found["n_words"], found["word_chars"], found["n_symbols"], found["n_dup_lines"]) == (18, 21, 2, 1)
