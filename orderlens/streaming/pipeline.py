@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens import schemas
-from orderlens.streaming import orders, rollups
+from orderlens.streaming import closing, orders, rollups
 from orderlens.streaming.tables import BATCH, KeyedTable, read_batches
 
 # Keyed roll-ups: (name, keys, builder over the clean stream, reader of the keyed table).
@@ -57,10 +57,18 @@ def start_clean(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
+    """Append first arrivals to the clean table, and each day to the closed-day table once its window has closed."""
     stream = orders.first_arrivals_stream(orders.order_row_stream(spark, landing_dir, max_files_per_trigger))
+    append_new = orders.NewFirstArrivals(paths.table("clean_orders"))
+    close_days = closing.DayCloser(paths.table("clean_orders"), paths.table("open_days"), paths.table("closed_days"))
+
+    def commit(touched: DataFrame, batch_id: int) -> None:
+        append_new(touched, batch_id)
+        close_days(touched.sparkSession, batch_id)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(orders.NewFirstArrivals(paths.table("clean_orders")))
+        .foreachBatch(commit)
         .option("checkpointLocation", paths.checkpoint("clean_orders"))
     )
     return _trigger(writer, available_now, interval).queryName("clean_orders").start()
@@ -144,8 +152,7 @@ class StreamOutputs:
         return rollups.read_revenue_by_category(self._keyed("revenue_by_category", ["category"]))
 
     def closed_days(self) -> DataFrame:
-        arrived = self._keyed("hourly_rows", ["window_start"])
-        return rollups.closed_days(self.rollup("daily_revenue"), arrived.agg(F.max("window_start")))
+        return closing.read_closed_days(self.spark, self.paths.table("closed_days"))
 
     def late_orders(self) -> DataFrame:
         return self.spark.read.parquet(self.paths.table("late_orders"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.operators.cleaning import clean_sales
 from orderlens.plans import reports
-from orderlens.streaming import pipeline
+from orderlens.streaming import closing, orders, pipeline
 from support import rows_of_spark
 
 D = Decimal
@@ -106,6 +106,44 @@ def test_days_close_by_arrival_time(streamed):
     assert [r["order_id"] for r in out.late_orders().collect()] == [7]
 
 
+def _clean_batch(spark, table, batch_id, rows):
+    made_up = spark.createDataFrame(rows, schemas.ORDER_ROWS)
+    orders.NewFirstArrivals(table)(
+        made_up.select(
+            "order_id", F.struct(*orders.FIRST_FIELDS).alias("_first"), F.lit(1).alias("_first_seen"), F.lit(1).alias("_last_seen")
+        ),
+        batch_id,
+    )
+
+
+def test_each_day_is_closed_once(spark):
+    root = tempfile.mkdtemp(prefix="closing-")
+    clean, opened, closed = (os.path.join(root, name) for name in ("clean", "open", "closed"))
+    day, later = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    at = lambda d, h=0: dt.datetime(2025, 1, d, h)
+    batches = [
+        [_row(1, 1, day), _row(2, 2, day, status="Cancelled"), _row(3, 3, dt.date(2026, 1, 1), landed=at(1, 13))],
+        [_row(4, 4, day, net="2.50", landed=at(9)), _row(5, 5, later)],      # the last moment of the first day's window
+        [_row(6, 6, later, net=None, landed=at(9, 1))],                      # closes the first day
+        [_row(7, 7, day, landed=at(9, 2)), _row(8, 8, day, landed=at(8))],   # late, and read late
+        [_row(9, None, None, status="Cancelled", landed=at(10, 1))],         # no order id
+        [_row(10, 10, None, status="Cancelled", landed=at(10, 1))],          # closes the second day
+    ]
+    seen = []
+    for batch_id, rows in enumerate(batches):
+        _clean_batch(spark, clean, batch_id, [r for r in rows if r[0] is not None])
+        for _ in range(2):  # the second time as after a failure
+            closing.DayCloser(clean, opened, closed)(spark, batch_id)
+        seen.append(sorted(tuple(r) for r in closing.read_closed_days(spark, closed).collect()))
+    first, second = (day, 2, 12.5), (later, 2, 10.0)
+    assert seen == [[], [], [first], [first], [first], [first, second]]
+
+    # Closing that starts on an older clean table takes in all of its batches.
+    closing.DayCloser(clean, os.path.join(root, "open2"), os.path.join(root, "closed2"))(spark, 5)
+    whole = {r["order_date"]: r["orders"] for r in closing.read_closed_days(spark, os.path.join(root, "closed2")).collect()}
+    assert whole == {day: 3, later: 2}
+
+
 def test_arrival_volume_counts_every_landed_row(streamed):
     out, batch = streamed
     volume = out.arrival_volume().agg(F.sum("rows"), F.sum("new_orders"), F.sum("late_rows")).first()
