@@ -483,15 +483,15 @@ def product_pair_copurchase(spark: SparkSession, base_dir: str, min_customers: i
 
 
 def generate_customer_rows(spark: SparkSession, base_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
-    """A stand-in customer table; by default as many rows as shop_customers."""
-    rows = n if n is not None else read_customers(spark, base_dir).count()
-    return synthetic.generate_customers(spark, rows, seed)
+    """A stand-in customer table with the shares of shop_customers; by default as many rows."""
+    customers = read_customers(spark, base_dir)
+    return synthetic.customers_like(customers, customers.count() if n is None else n, seed)
 
 
 def generate_product_rows(spark: SparkSession, base_dir: str, n: int | None = None, seed: int = 42) -> DataFrame:
-    """A stand-in product catalogue; by default as many rows as shop_products."""
-    rows = n if n is not None else read_products(spark, base_dir).count()
-    return synthetic.generate_products(spark, rows, seed)
+    """A stand-in catalogue with the categories, prices and margins of shop_products; by default as many rows."""
+    products = read_products(spark, base_dir)
+    return synthetic.products_like(products, products.count() if n is None else n, seed)
 
 
 def customer_churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
