@@ -4,9 +4,9 @@ Customers are hashed into buckets of about ``CUSTOMERS_PER_BUCKET``. Inside each
 bucket a grouped pandas task counts, for every product pair, how many of the
 bucket's customers bought both; it returns one row per distinct pair, so what
 is shuffled is bounded by the number of product pairs, not by the number of
-baskets. Spark then adds the buckets' counts per pair. A basket holds at most
-one row per catalogue product, so the in-task work for even the largest account
-is bounded by the catalogue size.
+baskets. Spark then adds the buckets' counts per pair. A basket of more than
+``BASKET_PART`` products is cut into parts, and every two parts meet in a bucket
+of their own, so that no task pairs a large account's whole basket with itself.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from orderlens.session import materialize
 from orderlens.sources.synthetic import numbered_keys
 
 CUSTOMERS_PER_BUCKET = 20_000
+BASKET_PART = 1_000
+# A task pairs up about so many rows at a time.
+PAIRS_AT_ONCE = 4_000_000
 MIN_CUSTOMERS = 20
 PAIR_COUNTS = "a long, b long, customers long"
 
@@ -40,17 +43,34 @@ def basket_items(orders: DataFrame) -> DataFrame:
 
 def _pair_counter():
     """Build the per-bucket counter as a closure, so that it ships to executors by value."""
+    pairs_at_once = PAIRS_AT_ONCE
 
     def count_pairs_in_bucket(rows: pd.DataFrame) -> pd.DataFrame:
-        """For one bucket of baskets (customer_id, item): customers per item pair a <= b."""
+        """For one bucket of baskets (customer_id, item): customers per item pair a <= b.
+
+        With a column ``side``, items of side 0 are paired with those of side 1 only.
+        """
         if rows.empty:
             return pd.DataFrame({"a": [], "b": [], "customers": []}, dtype="int64")
-        both = rows.merge(rows, on="customer_id", suffixes=("_a", "_b"))
-        both = both[both["item_a"] <= both["item_b"]]
         width = int(rows["item"].max()) + 1
-        codes = both["item_a"].to_numpy(np.int64) * width + both["item_b"].to_numpy(np.int64)
-        pairs, counts = np.unique(codes, return_counts=True)
-        return pd.DataFrame({"a": pairs // width, "b": pairs % width, "customers": counts.astype(np.int64)})
+        size = rows.groupby("customer_id")["item"].transform("size")
+        rows = rows.assign(_size=size).sort_values("customer_id", kind="stable")
+        # Whole customers, cut where their pairs add up to the bound.
+        first = ~rows["customer_id"].duplicated()
+        chunk = (rows["_size"].astype("int64") ** 2).where(first, 0).cumsum() // pairs_at_once
+        chunk = chunk.groupby(rows["customer_id"]).transform("first")
+        counted = []
+        for _, part in rows.groupby(chunk):
+            left, right = (part[part["side"] == 0], part[part["side"] == 1]) if "side" in part else (part, part)
+            both = left[["customer_id", "item"]].merge(right[["customer_id", "item"]], on="customer_id", suffixes=("_a", "_b"))
+            if "side" not in part:
+                both = both[both["item_a"] <= both["item_b"]]
+            low, high = both[["item_a", "item_b"]].min(axis=1), both[["item_a", "item_b"]].max(axis=1)
+            codes, counts = np.unique(low.to_numpy(np.int64) * width + high.to_numpy(np.int64), return_counts=True)
+            counted.append(pd.Series(counts.astype(np.int64), index=codes))
+        total = pd.concat(counted).groupby(level=0).sum()
+        codes = total.index.to_numpy(np.int64)
+        return pd.DataFrame({"a": codes // width, "b": codes % width, "customers": total.to_numpy(np.int64)})
 
     return count_pairs_in_bucket
 
@@ -58,6 +78,20 @@ def _pair_counter():
 count_pairs_in_bucket = _pair_counter()
 
 
+def split_baskets(indexed: DataFrame) -> DataFrame:
+    """The items of large baskets, repeated for every two parts that must meet in one group.
+
+    The parts ``_low`` and ``_high`` meet as sides 0 and 1; where a part meets itself, ``side`` is null.
+    """
+    sizes = indexed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > BASKET_PART)
+    parts = F.ceil(F.col("_n") / BASKET_PART).cast("int")
+    large = indexed.join(broadcast_if_small(sizes), "customer_id").withColumn("_parts", parts)
+    large = large.withColumn("_p", F.pmod(F.xxhash64("item"), F.col("_parts")).cast("int"))
+    large = large.withColumn("_q", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    side = F.when(F.col("_p") < F.col("_q"), 0).when(F.col("_p") > F.col("_q"), 1)
+    return large.select("customer_id", "item", F.least("_p", "_q").alias("_low"), F.greatest("_p", "_q").alias("_high"), side.alias("side"))
+
+
 def product_pair_copurchase(orders: DataFrame, min_customers: int = MIN_CUSTOMERS) -> DataFrame:
     """Pairs of products (a < b) bought by at least ``min_customers`` of the same customers."""
     baskets = basket_items(orders)
@@ -72,9 +106,15 @@ def product_pair_copurchase(orders: DataFrame, min_customers: int = MIN_CUSTOMER
     def count_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
         return counter(pdf[["customer_id", "item"]])
 
+    def count_parts(pdf: pd.DataFrame) -> pd.DataFrame:
+        return counter(pdf[["customer_id", "item"]] if pdf["side"].isna().all() else pdf[["customer_id", "item", "side"]])
+
+    large = materialize(split_baskets(indexed))
+    small = indexed.join(broadcast_if_small(large.select("customer_id").distinct()), "customer_id", "left_anti")
     counted = materialize(
-        indexed.groupBy("_bucket")
+        small.groupBy("_bucket")
         .applyInPandas(count_bucket, PAIR_COUNTS)
+        .unionByName(large.groupBy("customer_id", "_low", "_high").applyInPandas(count_parts, PAIR_COUNTS))
         .groupBy("a", "b")
         .agg(F.sum("customers").alias("customers"))
     )

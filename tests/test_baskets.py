@@ -18,6 +18,13 @@ def test_pairs_match_sql(spark, folder, monkeypatch):
     assert_same_rows(jobs.product_pair_copurchase(spark, base), duck_for(base), baskets.PRODUCT_PAIR_COPURCHASE_SQL)
 
 
+def test_large_baskets_are_counted_in_parts(spark, monkeypatch):
+    base = table_dir("sf0.01")
+    monkeypatch.setattr(baskets, "BASKET_PART", 25)
+    monkeypatch.setattr(baskets, "PAIRS_AT_ONCE", 50)
+    assert_same_rows(jobs.product_pair_copurchase(spark, base), duck_for(base), baskets.PRODUCT_PAIR_COPURCHASE_SQL)
+
+
 def test_bucket_counting_by_hand():
     # Made-up baskets: customer 1 buys items 0, 1, 2; customer 2 buys 1, 2; customer 3 buys 2.
     rows = pd.DataFrame({"customer_id": [1, 1, 1, 2, 2, 3], "item": [0, 1, 2, 1, 2, 2]})
