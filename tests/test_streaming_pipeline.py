@@ -174,3 +174,20 @@ def test_lateness_uses_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [(True, dt.date(2025, 1, 9)), (False, dt.date(2025, 1, 9))]
+
+
+def test_state_per_order_is_kept_off_the_heap(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.unset(key)
+    try:
+        landing = str(tmp_path / "landing")
+        _write_landing(spark, _made_up_rows(), landing)
+        query = pipeline.start_clean(spark, landing, pipeline.StreamPaths(str(tmp_path / "out")))
+        pipeline.await_all([query])
+        metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
+        assert any(name.startswith("rocksdb") for name in metrics)
+        assert spark.conf.get(key, None) is None
+    finally:
+        if before is not None:
+            spark.conf.set(key, before)
