@@ -191,3 +191,19 @@ def test_state_per_order_is_kept_off_the_heap(spark, tmp_path):
     finally:
         if before is not None:
             spark.conf.set(key, before)
+
+
+def test_status_changes_read_a_batch_twice_at_most(spark, tmp_path):
+    rows = _made_up_rows()
+    landing = str(tmp_path / "landing")
+    _write_landing(spark, rows, landing)
+    step = orders.StatusChangesBatch(str(tmp_path / "clean"), str(tmp_path / "changes"))
+    query = spark.readStream.schema(schemas.ORDER_ROWS).parquet(landing).writeStream.foreachBatch(step)
+    query = query.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+    pipeline.await_all([query])
+    assert sum(p["numInputRows"] for p in query.recentProgress) <= 2 * len(rows)
+    # There is no clean table yet, so first arrivals come from the batch itself.
+    changes = spark.read.parquet(str(tmp_path / "changes")).select("order_id", "ingest_seq", "first_status", "new_status")
+    assert sorted(map(tuple, changes.collect())) == [
+        (1, 7, "Completed", "Returned"), (2, 4, "Completed", "Returned"), (3, 11, "Cancelled", "Completed"),
+    ]
