@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,10 +102,17 @@ def write_quality_summary(summary: DataFrame, path: str) -> DataFrame:
 
 
 def duplicate_order_report(rows: DataFrame) -> DataFrame:
-    """Per order id that arrived more than once: copies, distinct copies, span and conflicts."""
+    """Per order id that arrived more than once: copies, distinct copies, span and conflicts.
+
+    Orders with one row drop out first, because counting distinct values repeats each row for every count.
+    """
     business = F.struct(*[c for c in schemas.ORDER_COLUMNS if c != "order_id"])
-    per = (
+    copies = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    return (
         rows.where(F.col("order_id").isNotNull())
+        .select(*schemas.ORDER_COLUMNS, "ingest_seq")
+        .withColumn("_copies", copies)
+        .where(F.col("_copies") > 1)
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -116,7 +123,6 @@ def duplicate_order_report(rows: DataFrame) -> DataFrame:
             (F.count_distinct(F.struct(F.col("order_status"))) > 1).alias("status_changed"),
         )
     )
-    return per.where(F.col("rows") > 1)
 
 
 def amount_consistency_check(rows: DataFrame) -> DataFrame:

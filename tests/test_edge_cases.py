@@ -8,10 +8,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.operators.fact import fact_from_rows
-from orderlens.plans import reports, segments, trends
+from orderlens.plans import quality, reports, segments, trends
 
 D = Decimal
 
@@ -157,3 +158,17 @@ def test_quality_run_fails_on_empty_orders_and_stamps_the_run(spark):
     assert written["total_rows"] == 1 and len(written) == 21
     header = open(next(os.path.join(out, "one", f) for f in os.listdir(os.path.join(out, "one")) if f.endswith(".csv"))).readline()
     assert header.strip() == "check,row_count,run_at"
+
+
+def test_only_repeated_orders_are_compared_copy_by_copy(spark):
+    # Made-up rows: order 1 lands once, order 2 is replayed, order 3 comes back with another status.
+    landed = spark.createDataFrame(
+        [(1, 1, "Completed"), (2, 2, None), (2, 2, None), (3, 3, None), (3, 4, "Returned"), (None, 5, None), (None, 6, None)],
+        "order_id long, ingest_seq long, order_status string",
+    )
+    missing = [f for f in schemas.ORDER_ROWS.fields if f.name not in landed.columns]
+    report = quality.duplicate_order_report(landed.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing}))
+    assert sorted(map(tuple, report.collect())) == [(2, 2, 1, 2, 2, False, False), (3, 2, 2, 3, 4, True, True)]
+    # Distinct counts repeat rows (Expand), so the orders that landed once must have dropped out below them.
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan[plan.index("Expand"):]
