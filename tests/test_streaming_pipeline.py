@@ -207,3 +207,16 @@ def test_status_changes_read_a_batch_twice_at_most(spark, tmp_path):
     assert sorted(map(tuple, changes.collect())) == [
         (1, 7, "Completed", "Returned"), (2, 4, "Completed", "Returned"), (3, 11, "Cancelled", "Completed"),
     ]
+
+
+def test_small_state_takes_few_partitions(spark, streamed):
+    outputs, _ = streamed
+
+    def partitions(name):
+        state = os.path.join(outputs.paths.checkpoint(name), "state", "0")
+        return sum(folder.isdigit() for folder in os.listdir(state))
+
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert usual > pipeline.SMALL_STATE_PARTITIONS
+    assert {partitions(name) for name in pipeline.SMALL_STATE} == {pipeline.SMALL_STATE_PARTITIONS}
+    assert partitions("customer_totals") == usual
