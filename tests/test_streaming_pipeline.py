@@ -220,3 +220,15 @@ def test_small_state_takes_few_partitions(spark, streamed):
     assert usual > pipeline.SMALL_STATE_PARTITIONS
     assert {partitions(name) for name in pipeline.SMALL_STATE} == {pipeline.SMALL_STATE_PARTITIONS}
     assert partitions("customer_totals") == usual
+
+
+def test_a_raw_row_query_runs_alone(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _write_landing(spark, _made_up_rows(), landing)
+    paths = pipeline.StreamPaths(str(tmp_path / "out"))
+    started = pipeline.start_downstream(spark, landing, None, paths, only={"late_arrivals"})
+    pipeline.await_all(started)
+    assert [query.name for query in started] == ["late_arrivals"]
+    assert [r["order_id"] for r in pipeline.StreamOutputs(spark, paths).late_arrivals().collect()] == [7]
+    with pytest.raises(ValueError, match="no such order stream: late_arrival$"):
+        pipeline.start_downstream(spark, landing, None, paths, only={"late_arrival"})
