@@ -17,6 +17,8 @@ ordered window give the same exact scores with far fewer stages.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 from orderlens.operators.fact import completed
 from orderlens.operators.cleaning import is_completed
 from orderlens.session import materialize
-from orderlens.operators.ranking import collect_cuts, count_keys_below, exact_quantiles, fits_one_task, keys_at_ranks
+from orderlens.operators.ranking import attach_small, collect_cuts, count_keys_below, exact_quantiles, fits_one_task, keys_at_ranks
 
 HIGH, MEDIUM, LOW = "High Value", "Medium Value", "Low Value"
 QUARTILES = (0.25, 0.5, 0.75)
@@ -109,10 +111,10 @@ def quartile_edges(metrics: DataFrame, probs=EDGE_PROBS) -> DataFrame:
     return out
 
 
-def _quartile_row(metrics: DataFrame, measure: str) -> DataFrame:
-    """One row holding q1, q2, q3 of a measure as an array (empty input gives no row)."""
-    edges = exact_quantiles(metrics.select(measure), measure, QUARTILES)
-    return edges.agg(F.transform(F.array_sort(F.collect_list(F.struct("p", "edge"))), lambda s: s["edge"]).alias(f"_q_{measure}"))
+def _quartile_row(metrics: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each group, holding q1, q2, q3 of a measure as an array."""
+    edges = exact_quantiles(metrics.select(*by, measure), measure, QUARTILES, by=by)
+    return edges.groupBy(*by).agg(F.transform(F.array_sort(F.collect_list(F.struct("p", "edge"))), lambda s: s["edge"]).alias(f"_q_{measure}"))
 
 
 def _bin(x, edges) -> F.Column:
@@ -123,33 +125,34 @@ def frequency_cut_ranks(n: F.Column) -> list[F.Column]:
     return [F.lit(1) + F.floor((n - 1) * k / 4).cast("long") for k in (1, 2, 3)]
 
 
-def _frequency_cuts(metrics: DataFrame) -> DataFrame:
-    """One row with the (frequency, customer_id) keys at the three cut ranks."""
-    n = metrics.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
+def _frequency_cuts(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row, or one for each group, with the (frequency, customer_id) keys at the three cut ranks."""
+    n = metrics.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0)
     targets = n.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("_t"), r.alias("_r")) for i, r in enumerate(frequency_cut_ranks(F.col("_n")))])).alias("_x")
-    ).select("_x._t", "_x._r")
-    cuts = keys_at_ranks(metrics.select("frequency", "customer_id"), "frequency", "customer_id", targets)
-    return collect_cuts(cuts, "frequency", "customer_id")
+        *by, F.explode(F.array(*[F.struct(F.lit(i).alias("_t"), r.alias("_r")) for i, r in enumerate(frequency_cut_ranks(F.col("_n")))])).alias("_x")
+    ).select(*by, "_x._t", "_x._r")
+    cuts = keys_at_ranks(metrics.select(*by, "frequency", "customer_id"), "frequency", "customer_id", targets, by=by)
+    return collect_cuts(cuts, "frequency", "customer_id", by)
 
 
-def _score_in_one_task(metrics: DataFrame) -> DataFrame:
+def _score_in_one_task(metrics: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """Scores from one aggregate of both quartile sets and one ordered window (small inputs)."""
     quarts = [float(x) for x in QUARTILES]
-    edges = metrics.agg(
+    edges = metrics.groupBy(*by).agg(
         F.percentile("recency", quarts).alias("_q_recency"),
         F.percentile(_cents("monetary"), quarts).alias("_q_cents"),
         F.count(F.lit(1)).alias("_n"),
     )
-    ranked = metrics.withColumn("_rank", F.row_number().over(Window.orderBy("frequency", "customer_id")))
+    in_order = Window.partitionBy(*by).orderBy("frequency", "customer_id")
+    ranked = metrics.withColumn("_rank", F.row_number().over(in_order))
     n, rank = F.col("_n"), F.col("_rank")
     f = F.when(n == 1, F.lit(1)).otherwise(F.greatest(F.lit(1), F.ceil(F.lit(4) * (rank - 1) / (n - 1))))
     r = F.when(F.col("recency").isNotNull(), F.lit(5) - _bin(F.col("recency"), F.col("_q_recency")))
     m = _bin(_cents("monetary"), F.col("_q_cents"))
-    return _finish(ranked.crossJoin(F.broadcast(edges)), r, f, m)
+    return _finish(attach_small(ranked, edges, by), r, f, m, [*by, *keep])
 
 
-def _finish(scored: DataFrame, r: F.Column, f: F.Column, m: F.Column) -> DataFrame:
+def _finish(scored: DataFrame, r: F.Column, f: F.Column, m: F.Column, keep: Sequence[str] = ()) -> DataFrame:
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return (
         scored.withColumn("r_score", r.cast("int"))
@@ -158,6 +161,7 @@ def _finish(scored: DataFrame, r: F.Column, f: F.Column, m: F.Column) -> DataFra
         .withColumn("rfm_score", total.cast("int"))
         .withColumn("segment", band(F.col("rfm_score")))
         .select(
+            *keep,
             "customer_id",
             F.col("recency").cast("int").alias("recency"),
             F.col("frequency").cast("long").alias("frequency"),
@@ -171,22 +175,21 @@ def _finish(scored: DataFrame, r: F.Column, f: F.Column, m: F.Column) -> DataFra
     )
 
 
-def score(metrics: DataFrame) -> DataFrame:
-    """Add r/f/m scores, their sum and the value segment."""
+def score(metrics: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Add r/f/m scores, their sum and the value segment.
+
+    ``by`` names non-null columns whose groups, such as months, are each scored on their own customers, all in one pass.
+    These columns and those in ``keep`` stand first in the result.
+    """
     if fits_one_task(metrics):
-        return _score_in_one_task(metrics)
-    q_rec = _quartile_row(metrics, "recency")
-    q_mon = _quartile_row(metrics, "monetary")
-    cuts = _frequency_cuts(metrics)
-    scored = (
-        metrics.join(F.broadcast(q_rec), how="left")
-        .join(F.broadcast(q_mon), how="left")
-        .join(F.broadcast(cuts), how="left")
-    )
+        return _score_in_one_task(metrics, by, keep)
+    scored = metrics
+    for edges in (_quartile_row(metrics, "recency", by), _quartile_row(metrics, "monetary", by), _frequency_cuts(metrics, by)):
+        scored = scored.join(F.broadcast(edges), list(by) or None, "left")
     r = F.when(F.col("recency").isNotNull(), F.lit(5) - _bin(F.col("recency"), F.col("_q_recency")))
     m = _bin(F.col("monetary"), F.col("_q_monetary"))
     f = F.lit(1) + F.coalesce(count_keys_below(F.col("frequency"), F.col("customer_id"), F.col("_cuts")), F.lit(0))
-    return _finish(scored, r, f, m)
+    return _finish(scored, r, f, m, [*by, *keep])
 
 
 def band(rfm_score: F.Column) -> F.Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,34 +86,53 @@ def _customer_months(fact: DataFrame) -> DataFrame:
     )
 
 
-def _at_risk(months: DataFrame, month: str) -> DataFrame:
-    """Customers away, at the end of the month, for over twice their usual gap, with their segment at that time."""
-    known = months.where(F.col("order_month") <= month)
-    past = materialize(
-        known.where((F.col("orders") > 0) & F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.sum("orders").alias("frequency"),
-            F.sum("spend").cast("decimal(28,2)").alias("monetary"),
-            F.sum("dates").alias("dates"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-        )
+def _at_risk(months: DataFrame, names: list[str]) -> DataFrame:
+    """Customers away, at the end of a month, for over twice their usual gap, with their segment at that time.
+
+    All months are scored in one pass over one row for each customer and named month since its first purchase.
+    """
+    ended = F.array(*[F.lit(name) for name in names])
+    # A customer has one row for each month with purchases, so the window is short.
+    so_far = Window.partitionBy("customer_id").orderBy("order_month")
+    running = months.where((F.col("orders") > 0) & F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        "order_month",
+        F.lead("order_month").over(so_far).alias("_next"),
+        F.sum("orders").over(so_far).alias("frequency"),
+        F.sum("spend").over(so_far).cast("decimal(28,2)").alias("monetary"),
+        F.sum("dates").over(so_far).alias("dates"),
+        F.min("first").over(so_far).alias("first"),
+        F.max("last").over(so_far).alias("last"),
     )
-    metrics = past.crossJoin(F.broadcast(rfm.snapshot_date(known))).select(
-        "customer_id", F.datediff("snapshot_date", "last").alias("recency"), "frequency", "monetary"
+    unchanged = F.filter(ended, lambda m: (m >= F.col("order_month")) & (F.col("_next").isNull() | (m < F.col("_next"))))
+    latest = months.groupBy("order_month").agg(F.max("order_date").alias("order_date"))
+    snapshots = (
+        latest.select(F.explode(F.filter(ended, lambda m: m >= F.col("order_month"))).alias("month"), "order_date")
+        .groupBy("month")
+        .agg(F.date_add(F.max("order_date"), 1).alias("snapshot_date"))
     )
-    away = F.datediff(F.last_day(month_start(F.lit(month))), "last")
+    away = F.datediff(F.last_day(month_start("month")), "last")
     # away > 2 * (last - first) / (dates - 1), without a division
-    overdue = past.where((F.col("dates") >= 2) & (away * (F.col("dates") - 1) > F.datediff("last", "first") * 2))
-    scored = rfm.score(metrics).select("customer_id", "segment")
-    return overdue.select("customer_id").join(scored, "customer_id").select(F.lit(month).alias("month"), "*")
+    overdue = (F.col("dates") >= 2) & (away * (F.col("dates") - 1) > F.datediff("last", "first") * 2)
+    metrics = materialize(
+        running.withColumn("month", F.explode(unchanged))
+        .join(F.broadcast(snapshots), "month")
+        .select(
+            "month",
+            "customer_id",
+            F.datediff("snapshot_date", "last").alias("recency"),
+            "frequency",
+            "monetary",
+            overdue.alias("overdue"),
+        )
+    )
+    return rfm.score(metrics, by=["month"], keep=["overdue"]).where("overdue").select("month", "customer_id", "segment")
 
 
 def customer_reactivation(fact: DataFrame) -> DataFrame:
     """Per month and segment: customers at risk, and how many buy again within the next three months.
 
-    Each month is scored on the orders known by its end. The loop runs over calendar months only.
+    Each month is scored on the orders known by its end.
     """
     months = materialize(_customer_months(fact))
     bought = months.where((F.col("orders") > 0) & F.col("customer_id").isNotNull())
@@ -129,7 +147,7 @@ def customer_reactivation(fact: DataFrame) -> DataFrame:
     if not names:
         schema = "month string, segment string, at_risk bigint, reactivated bigint, reactivation_pct double, revenue double"
         return fact.sparkSession.createDataFrame([], schema)
-    risky = reduce(DataFrame.unionByName, [_at_risk(months, month) for month in names])
+    risky = _at_risk(months, names)
     before = F.explode(F.array(*[shift_month("order_month", -back) for back in range(1, MONTHS_AFTER + 1)]))
     returns = (
         bought.select("customer_id", before.alias("month"), "revenue")

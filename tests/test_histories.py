@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from orderlens import jobs
+from orderlens.operators import ranking, rfm
 from orderlens.plans import histories, inputs, winback
 from support import assert_same_rows, duck_for, table_dir
 
@@ -33,6 +34,18 @@ def test_reactivation_matches_each_months_segments(spark, folder):
     assert_same_rows(jobs.customer_reactivation(spark, base), duck_for(base), sql)
 
 
+def test_reactivation_ranks_the_customers_of_all_months_together(spark, monkeypatch):
+    scored = []
+    score = rfm.score
+    monkeypatch.setattr(rfm, "score", lambda *args, **named: scored.append(1) or score(*args, **named))
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
+    base = table_dir("sf0.01")
+    months = [f"2025-{m:02d}" for m in range(1, 13)]
+    sql = "\nUNION ALL\n".join(f"SELECT * FROM ({winback.reactivation_of_month_sql(m)})" for m in months)
+    assert_same_rows(jobs.customer_reactivation(spark, base), duck_for(base), sql)
+    assert len(scored) == 1
+
+
 def test_master_settles_spelling_and_sets_conflicts_aside(spark):
     # Made-up customers: one spelled in several ways, one with two countries.
     rows = [
