@@ -39,23 +39,25 @@ def snapshot_date(fact: DataFrame) -> DataFrame:
     return fact.agg(F.date_add(F.max("order_date"), 1).alias("snapshot_date"))
 
 
+def totals_of_customers(fact: DataFrame, *keys: str) -> DataFrame:
+    """What ``metrics_of_customers`` needs, per customer and, where given, further keys."""
+    done = is_completed()
+    return fact.groupBy("customer_id", *keys).agg(
+        F.max("order_date").alias("order_date"),
+        F.count(F.when(done, 1)).alias("_completed"),
+        F.max(F.when(done, F.col("order_date"))).alias("_last"),
+        F.count_distinct(F.when(done, F.col("order_id"))).alias("frequency"),
+        F.coalesce(F.sum(F.when(done, F.col("net_sales"))), F.lit(0).cast(T.DecimalType(28, 2))).alias("monetary"),
+    )
+
+
 def rfm_metrics(fact: DataFrame) -> DataFrame:
     """(customer_id, recency, frequency, monetary) per non-null customer with a completed order.
 
     monetary stays decimal here so that quartiles and bins are exact. One pass over the orders: the latest order
     date of any status is kept per customer, and the snapshot date is taken from those.
     """
-    done = is_completed()
-    per_customer = materialize(
-        fact.groupBy("customer_id").agg(
-            F.max("order_date").alias("order_date"),
-            F.count(F.when(done, 1)).alias("_completed"),
-            F.max(F.when(done, F.col("order_date"))).alias("_last"),
-            F.count_distinct(F.when(done, F.col("order_id"))).alias("frequency"),
-            F.coalesce(F.sum(F.when(done, F.col("net_sales"))), F.lit(0).cast(T.DecimalType(28, 2))).alias("monetary"),
-        )
-    )
-    return metrics_of_customers(per_customer)
+    return metrics_of_customers(materialize(totals_of_customers(fact)))
 
 
 def metrics_of_customers(per_customer: DataFrame) -> DataFrame:

@@ -185,11 +185,24 @@ def rfm_segment_migration(fact: DataFrame, rows: DataFrame, days_back: int = 90)
     The cutoff defaults to ``days_back`` days before the latest order date in the
     landed rows. Segments are scored twice, on fact rows dated up to the cutoff
     and on all fact rows; a customer missing from one run has 'None' there.
+    The fact rows are read once: each customer's orders up to the cutoff and after it are summed apart.
     """
     cutoff = rows.agg(F.date_sub(F.max("order_date"), days_back).alias("_cutoff"))
-    earlier = fact.crossJoin(F.broadcast(cutoff)).where(F.col("order_date") <= F.col("_cutoff")).drop("_cutoff")
-    before = rfm.customer_segments(earlier).select("customer_id", F.col("segment").alias("before_segment"))
-    after = rfm.customer_segments(fact).select("customer_id", F.col("segment").alias("after_segment"))
+    early = F.coalesce(F.col("order_date") <= F.col("_cutoff"), F.lit(False))
+    dated = fact.crossJoin(F.broadcast(cutoff)).withColumn("_early", early)
+    parts = materialize(rfm.totals_of_customers(dated, "_early"))
+    # An order has one date, so no order is counted in both parts.
+    whole = parts.groupBy("customer_id").agg(
+        *[F.max(c).alias(c) for c in ("order_date", "_last")],
+        *[F.sum(c).alias(c) for c in ("_completed", "frequency")],
+        F.sum("monetary").cast("decimal(28,2)").alias("monetary"),
+    )
+
+    def segmented(totals: DataFrame, name: str) -> DataFrame:
+        scored = rfm.score(materialize(rfm.metrics_of_customers(totals)))
+        return scored.select("customer_id", F.col("segment").alias(name))
+
+    before, after = segmented(parts.where("_early"), "before_segment"), segmented(whole, "after_segment")
     moved = before.join(after, "customer_id", "full")
     return moved.groupBy(
         F.coalesce("before_segment", F.lit("None")).alias("before_segment"),

@@ -8,6 +8,7 @@ import tempfile
 
 import duckdb
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.session import build_session
 
@@ -36,6 +37,17 @@ def make_spark() -> SparkSession:
     return session
 
 
+def counting_reads(spark: SparkSession, df, column: str):
+    """The rows, and a counter of how often a value of the (whole-number) column is computed."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(read, "long").asNondeterministic()(column)), reads
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

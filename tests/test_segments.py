@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from support import assert_same_rows, duck_for, table_dir
+from support import assert_same_rows, counting_reads, duck_for, table_dir
 from orderlens import jobs
 from orderlens.plans import segments
 
@@ -31,6 +31,19 @@ def test_migration_matches_sql(spark, folder):
     assert_same_rows(jobs.rfm_segment_migration(spark, base), duck_for(base), segments.RFM_SEGMENT_MIGRATION_SQL)
 
 
+def test_migration_reads_the_orders_once(spark):
+    # Made-up orders: customer 1 buys on days 1 and 100, customer 2 on day 100 only.
+    rows = spark.createDataFrame([(1, 1, 1), (2, 1, 100), (3, 2, 100)], "order_id long, customer_id long, day int").selectExpr(
+        "order_id", "customer_id", "date_add(date'2025-01-01', day) AS order_date",
+        "'Completed' AS order_status", "CAST(10 AS decimal(18,2)) AS net_sales",
+    )
+    fact, reads = counting_reads(spark, rows, "order_id")
+    moved = segments.rfm_segment_migration(fact, rows).collect()
+    assert sum(r["customers"] for r in moved) == 2
+    assert sum(r["customers"] for r in moved if r["before_segment"] == "None") == 1
+    assert reads.value == 3
+
+
 DISTRIBUTED = [
     (jobs.customer_segments, segments.CUSTOMER_SEGMENTS_SQL),
     (jobs.rfm_quartile_edges, segments.RFM_QUARTILE_EDGES_SQL),
