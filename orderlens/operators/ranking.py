@@ -64,9 +64,12 @@ def attach_small(df: DataFrame, small: DataFrame, by: Sequence[str] = ()) -> Dat
     return df.join(F.broadcast(small), list(by)) if by else df.crossJoin(F.broadcast(small))
 
 
-def value_spans(df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS, by: Sequence[str] = ()) -> DataFrame:
+def value_spans(
+    df: DataFrame, value: str, buckets: int = DEFAULT_BUCKETS, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Per distinct non-null value: ``_c`` rows hold it, ``_start`` rows hold a smaller one."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    held = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(held.alias("_c"))
     edges = counts.groupBy(*by).agg(F.percentile_approx(value, _edge_probs(buckets), APPROX_ACCURACY).alias("_edges"))
     bucketed = (
         attach_small(counts, edges, by)
@@ -95,25 +98,27 @@ def exact_quantiles(
     buckets: int = DEFAULT_BUCKETS,
     single_task_rows: int | None = None,
     by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles at zero-based position (n - 1) * p.
 
     Returns rows (``by``, p double, edge decimal(38, 6)); no rows when no value is non-null.
-    Edges are exact for probabilities that are multiples of 1/4.
+    Edges are exact for probabilities that are multiples of 1/4. ``weight`` names a column that says how many rows each
+    row stands for, so that values counted before need not be counted again.
     """
     present = df.where(F.col(value).isNotNull())
     if fits_one_task(present, single_task_rows):
         scale = _scale_of(df, value)
         unscaled = (F.col(value) * F.lit(10**scale)).cast("long") if scale else F.col(value).cast("long")
         edges = present.groupBy(*by).agg(
-            F.percentile(unscaled, [float(p) for p in probs]).alias("_e"), F.count(F.lit(1)).alias("_n")
+            F.percentile(unscaled, [float(p) for p in probs], F.col(weight) if weight else 1).alias("_e"), F.count(F.lit(1)).alias("_n")
         ).where(F.col("_n") > 0)
         return edges.select(*by, F.posexplode("_e").alias("_i", "_v")).select(
             *by,
             F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"),
             (F.col("_v").cast(_EDGE) / F.lit(10**scale)).cast(_EDGE).alias("edge"),
         )
-    spans = value_spans(df, value, buckets, by)
+    spans = value_spans(df, value, buckets, by, weight)
     total = spans.groupBy(*by).agg(F.sum("_c").alias("_n")).where(F.col("_n") > 0)
     p_dec = T.DecimalType(12, 10)
     targets = (

@@ -13,6 +13,7 @@ from orderlens import schemas
 from orderlens.functions.dates import utc_date
 from orderlens.operators.joins import broadcast_if_small
 from orderlens.operators.ranking import exact_quantiles
+from orderlens.session import materialize
 from orderlens.sources.csv_files import write_parquet_table
 
 _FIGURES = {
@@ -33,6 +34,8 @@ def _column_profile(table: DataFrame, table_name: str, field: T.StructField) ->
     v, n = F.col("v"), F.col("n")
     figures: dict[str, Column] = {}
     if isinstance(field.dataType, (T.IntegralType, T.DecimalType)):
+        # The median is found from the counted values too, so the table is read and shuffled once.
+        values = materialize(values)
         total = F.sum(v.cast("decimal(28,4)") * n).cast("double")
         figures = {
             "minimum": F.min(v).cast("double"),
@@ -52,7 +55,7 @@ def _column_profile(table: DataFrame, table_name: str, field: T.StructField) ->
         *[figure.alias(name) for name, figure in figures.items()],
     )
     if "mean" in figures:
-        middle = exact_quantiles(table.select(field.name), field.name, [0.5])
+        middle = exact_quantiles(values, "v", [0.5], weight="n")
         profile = profile.join(F.broadcast(middle.select(F.col("edge").alias("median"))), how="left")
     return profile.select(
         F.lit(table_name).alias("table_name"),

@@ -7,7 +7,7 @@ import pytest
 from orderlens import jobs
 from orderlens.operators import ranking, rfm
 from orderlens.plans import histories, inputs, winback
-from support import assert_same_rows, duck_for, table_dir
+from support import assert_same_rows, counting_reads, duck_for, table_dir
 
 CASES = [
     (jobs.order_versions, histories.ORDER_VERSIONS_SQL),
@@ -46,6 +46,16 @@ def test_reactivation_ranks_the_customers_of_all_months_together(spark, monkeypa
     assert len(scored) == 1
 
 
+@pytest.mark.parametrize("one_task_rows", [0, 1_000_000])
+def test_profile_counts_a_column_once(spark, monkeypatch, one_task_rows):
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", one_task_rows)
+    rows = spark.createDataFrame([(1,), (1,), (1,), (4,), (6,), (None,), (9,)], "x long")
+    table, reads = counting_reads(spark, rows, "x")
+    (profile,) = inputs.input_profile({"made_up": table}).collect()
+    assert (profile["rows"], profile["nulls"], profile["distinct_values"], profile["median"]) == (7, 1, 4, 2.5)
+    assert reads.value == 7
+
+
 def test_master_settles_spelling_and_sets_conflicts_aside(spark):
     # Made-up customers: one spelled in several ways, one with two countries.
     rows = [
